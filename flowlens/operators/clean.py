@@ -98,11 +98,11 @@ def cast_numbers(df: DataFrame, doubles: Sequence[str], ints: Sequence[str] = ("
     present = set(df.columns)
     out = []
     for c in doubles:
-        val = F.try_cast(F.col(c), "double") if c in present else F.lit(None).cast("double")
+        val = F.col(c).try_cast("double") if c in present else F.lit(None).cast("double")
         out.append(F.coalesce(F.nanvl(val, F.lit(None).cast("double")), F.lit(0.0)).alias(c))
     for c in ints:
         if c in present:
-            val = F.try_cast(F.try_cast(F.col(c), "double"), "int")
+            val = F.col(c).try_cast("double").try_cast("int")
         else:
             val = F.lit(None).cast("int")
         out.append(F.coalesce(val, F.lit(0)).alias(c))
