@@ -127,16 +127,17 @@ def arrival_delay_quantiles(live: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def source_fan_out(live: DataFrame) -> DataFrame:
-    """Per trimmed source address: records, distinct trimmed destinations and
-    destination ports, first and last flow start.
+    """Per trimmed source address: records (earliest delivery of each), distinct
+    trimmed destinations and destination ports, first and last flow start.
 
-    Repeat deliveries share their record id and flow columns, so records are
-    counted as distinct ids and no separate de-duplication pass is needed.
+    Deliveries are reduced to one per record first, carrying only the four
+    columns the report reads; the scanner's hot source is then combined inside
+    each task before the second shuffle.
     """
-    src = F.trim("srcip")
-    return (live.where(F.col("srcip").isNotNull())
-            .groupBy(src.alias("srcip"))
-            .agg(F.countDistinct("record_id").alias("flows"),
+    records = first_delivery(live, ["srcip", "dstip", "dsport", "stime"])
+    return (records.where(F.col("srcip").isNotNull())
+            .groupBy(F.trim("srcip").alias("srcip"))
+            .agg(F.count(F.lit(1)).alias("flows"),
                  F.countDistinct(F.trim("dstip")).alias("distinct_hosts"),
                  F.countDistinct("dsport").alias("distinct_ports"),
                  F.min("stime").alias("first_seen"), F.max("stime").alias("last_seen")))

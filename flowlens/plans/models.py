@@ -175,3 +175,12 @@ def _all(*cols):
     from pyspark.sql import Window
 
     return Window.partitionBy(*cols)
+
+
+def random_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """row_id, label and part ('test' for exactly ceil(0.3 n) rows, seed 42) of the
+    feature table."""
+    root = run_folder(spark, "random-split")
+    table = build_feature_table_job(spark, table_path(data_dir, "train_flows"),
+                                    table_path(data_dir, "test_flows"), f"{root}/feature_table")
+    return random_split(table.select("row_id", "label"), "row_id", 0.3, 42)
