@@ -52,12 +52,13 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new_records(records: DataFrame, table: str) -> DataFrame:
+def append_new_records(records: DataFrame, table: str) -> tuple[DataFrame, int]:
     """Append to ``table`` (partitioned by ``day``) the records whose id it lacks.
 
-    Returns the rows appended (persisted). The anti-join reads only record_id and
-    day of the days present in the batch, so the cost follows the batch, not the
-    table. Replaying a batch appends nothing twice.
+    Returns the rows appended (persisted) and their number, counted before the
+    write. The anti-join reads only record_id and day of the days present in the
+    batch, so the cost follows the batch, not the table. Replaying a batch
+    appends nothing twice.
     """
     spark = records.sparkSession
     existing = _read_if_exists(spark, table)
@@ -65,8 +66,9 @@ def append_new_records(records: DataFrame, table: str) -> DataFrame:
     if existing is not None:
         new = records.join(existing.select("record_id", "day"), ["record_id", "day"], "left_anti")
     new = new.persist()
+    appended = new.count()
     new.write.mode("append").partitionBy("day").parquet(table)
-    return new
+    return new, appended
 
 
 def _batch_records(batch: DataFrame) -> DataFrame:
@@ -86,8 +88,7 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows_in = batch.count()
-        new = append_new_records(_batch_records(batch), self.table)
-        written = new.count()
+        new, written = append_new_records(_batch_records(batch), self.table)
         new.unpersist()
         spark.createDataFrame([(batch_id, rows_in, written, rows_in - written)],
                               "batch_id long, rows_in long, rows_written long, dropped long") \
@@ -175,7 +176,7 @@ class WindowedRecordsBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepared = self.prepare(_batch_records(batch)).persist()
-        new = append_new_records(prepared, self.records)
+        new, _ = append_new_records(prepared, self.records)
         # Windows of every record in the batch, not only the new ones: a batch
         # replayed after its records were stored still refreshes its windows.
         touched = prepared.select(*self.keys, "day").distinct()
