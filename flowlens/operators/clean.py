@@ -135,3 +135,15 @@ def clean_flows(train: DataFrame, test: DataFrame, load_time: Column | None = No
     stamped = stamp_load_time(filled, load_time)
     source_cols = [c for c in stamped.columns if c not in ("dataset_split", "load_timestamp")]
     return stamped.select("dataset_split", "load_timestamp", *source_cols)
+
+
+def filter_flows(df: DataFrame, **equals) -> DataFrame:
+    """Keep rows whose columns equal the given values, e.g. ``dataset_split="train"``.
+
+    Plain column predicates, so Catalyst pushes them into the scan (and prunes
+    lake partitions when they name a partition column).
+    """
+    cond = F.lit(True)
+    for name, value in equals.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    return df.where(cond)
