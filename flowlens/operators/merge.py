@@ -29,8 +29,8 @@ def merge_latest(batch: DataFrame, table: str) -> None:
     if existing is None:
         merged = latest
     else:
-        touched = latest.select("day").distinct()
-        current = existing.join(touched, "day", "left_semi").select(*columns, "day")
+        days = [r["day"] for r in latest.select("day").distinct().collect()]
+        current = existing.where(F.col("day").isin(days)).select(*columns, "day")
         merged = first_delivery(current.unionByName(latest.select(*columns, "day")), latest=True)
         merged = merged.checkpoint(eager=True)
     (merged.select(*columns, "day").write.mode("overwrite")

@@ -64,13 +64,21 @@ def append_new_records(records: DataFrame, table: str) -> tuple[DataFrame, int]:
     existing = _read_if_exists(spark, table)
     new = records
     if existing is not None:
-        new = records.join(existing.select("record_id", "day"), ["record_id", "day"], "left_anti")
+        days = batch_days(records)
+        current = existing.where(F.col("day").isin(days)).select("record_id", "day")
+        new = records.join(current, ["record_id", "day"], "left_anti")
     new = new.persist()
     appended = new.count()
     new.write.mode("append").partitionBy("day").parquet(table)
     return new, appended
 
 
+def batch_days(records: DataFrame) -> list:
+    """The calendar days a batch touches (a handful of values per micro-batch), used
+    to prune the day partitions a batch must read."""
+    return [r["day"] for r in records.select("day").distinct().collect()]
+
+
 def _batch_records(batch: DataFrame) -> DataFrame:
     """Earliest delivery per record within a micro-batch, sensor id normalised, day added."""
     rows = batch.withColumn("sensor_id", normalized_sensor(F.col("sensor_id")))
@@ -180,7 +188,8 @@ class WindowedRecordsBatch:
         # Windows of every record in the batch, not only the new ones: a batch
         # replayed after its records were stored still refreshes its windows.
         touched = prepared.select(*self.keys, "day").distinct()
-        all_records = spark.read.parquet(self.records)
+        days = batch_days(prepared)
+        all_records = spark.read.parquet(self.records).where(F.col("day").isin(days))
         affected = all_records.join(touched, self.keys + ["day"], "left_semi")
         (self.summarize(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(self.results))
