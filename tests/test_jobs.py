@@ -154,3 +154,43 @@ def test_ingest_stream_survives_restarts_without_loss_or_repeats(spark, scratch_
     assert first[1] == T0 + dt.timedelta(minutes=1) and first[2] == T0 + dt.timedelta(minutes=2)
     dropped = streams.dropped_deliveries(spark, table).agg(F.sum("dropped")).first()[0]
     assert dropped == 3
+
+
+def test_quarantine_job_splits_good_and_bad_rows(spark, scratch_dir):
+    from flowlens.plans.etl import quarantine_and_curate_job
+
+    write_flows(spark, [flow(1), flow(2, label=2, dur=-1.0), flow(3, sbytes=-1)], f"{scratch_dir}/train")
+    write_flows(spark, [flow(4)], f"{scratch_dir}/test")
+    result = quarantine_and_curate_job(spark, f"{scratch_dir}/train", f"{scratch_dir}/test",
+                                       f"{scratch_dir}/lake", f"{scratch_dir}/quarantine")
+    assert result.rule_counts == {"label": 1, "duration": 1, "bytes": 1}
+    assert read_curated(spark, f"{scratch_dir}/lake").count() == 2
+    bad = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
+    assert sorted(tuple(r["reasons"]) for r in bad) == [("bytes",), ("duration", "label")]
+
+
+def test_lake_audit_counts_rows_per_partition(spark, scratch_dir):
+    from flowlens.sources.lake import audit_lake
+
+    write_flows(spark, [flow(1), flow(2, sbytes=5000), flow(3, sbytes=500000)], f"{scratch_dir}/train")
+    write_flows(spark, [flow(4)], f"{scratch_dir}/test")
+    lake = f"{scratch_dir}/lake"
+    curate_flows_job(spark, f"{scratch_dir}/train", f"{scratch_dir}/test", lake)
+    audit = {(r["dataset_split"], r["traffic_volume"]): r for r in audit_lake(spark, lake).collect()}
+    assert {k: r["rows"] for k, r in audit.items()} == {
+        ("train", "low"): 1, ("train", "medium"): 1, ("train", "high"): 1, ("test", "low"): 1}
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in audit.values())
+
+
+def test_traffic_monitor_emits_only_final_windows(spark, scratch_dir):
+    feed, table = f"{scratch_dir}/feed", f"{scratch_dir}/records"
+    rows = [live_row(1, 1, stime_min=0), live_row(2, 2, stime_min=1),
+            live_row(3, 200, stime_min=0),            # arrives after its window's deadline
+            live_row(4, 600, stime_min=590)]          # pushes the watermark past the first window
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], LIVE_FLOW_SCHEMA).coalesce(1).write.parquet(f"{feed}/part={i}")
+    streams.start_ingest(spark, feed, table, f"{scratch_dir}/c1", glob="*.parquet",
+                         max_files_per_trigger=1).awaitTermination()
+    streams.start_traffic_monitor(spark, table, f"{scratch_dir}/out", f"{scratch_dir}/c2").awaitTermination()
+    emitted = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert [(r["window_start"], r["flows"]) for r in emitted] == [(T0, 2)]
