@@ -4,7 +4,7 @@ score-drift monitoring of the deployed detector."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +70,12 @@ def class_name_column() -> F.Column:
 
 
 def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial logistic regression over normal and the attack categories,
-    fitted on the train split and evaluated per class on the test split."""
+    """Multi-class random forest over normal and the attack categories, fitted on
+    the train split and evaluated per class on the test split.
+
+    Trees need no feature scaling and cope with the skewed, non-linear category
+    boundaries better than a linear model; training is distributed by MLlib.
+    """
     curated = _curated(spark, data_dir).where(valid_label())
     rows = sanitize_features(curated.withColumn("class_name", class_name_column()),
                              DETECTOR_FEATURES, keep=["dataset_split", "class_name"])
@@ -81,8 +85,8 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     assembler = VectorAssembler(inputCols=DETECTOR_FEATURES, outputCol="_x")
     train = assembler.transform(indexer.transform(rows.where(F.col("dataset_split") == "train")))
     test = assembler.transform(indexer.transform(rows.where(F.col("dataset_split") == "test")))
-    model = LogisticRegression(featuresCol="_x", labelCol="_y", family="multinomial",
-                               maxIter=200, regParam=1e-4, standardization=True).fit(train)
+    model = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=50, maxDepth=12,
+                                   seed=42).fit(train)
     labels = indexer.labels
     predicted = model.transform(test).select("class_name", F.col("prediction").cast("int").alias("p"))
     names = F.element_at(F.array(*[F.lit(x) for x in labels] + [F.lit("<unseen>")]), F.col("p") + 1)
