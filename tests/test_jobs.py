@@ -19,6 +19,7 @@ from flowlens.sources.lake import read_curated
 from flowlens.sources.tables import read_flows_csv
 from flowlens.streaming import live as streams
 
+# Flow records, addresses and sensor ids below are made up for the tests.
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
 
