@@ -69,8 +69,8 @@ def profile_table(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFram
         f"stack({len(fields)}, {', '.join(entries)}) AS (column_name, l, d, t, s, is_null)"))
     d = F.col("d")
     finite_d = F.when(~F.isnan(d), d)
-    any_value = F.coalesce(F.col("l").cast("string"), d.cast("string"),
-                           F.col("t").cast("string"), F.col("s"))
+    # One 64-bit hash per non-NULL value, whatever its lane, feeds the distinct sketch.
+    any_value = F.when(~F.col("is_null"), F.xxhash64("l", "d", "t", "s"))
     agg = long_form.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_null")).cast("long").alias("nulls"),
