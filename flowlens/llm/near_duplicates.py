@@ -26,6 +26,7 @@ SKETCH_SIZE = 64
 COMMON_SHARE = 0.5
 #: How far an estimate may lie below the threshold before a pair is dropped unconfirmed: 5 deviations.
 ESTIMATE_SLACK = 0.27
+#: Central documents of each inverted list with which all of the list is compared at first.
 PIVOTS = 8
 
 IS_WORD = np.ones(256, bool)
@@ -61,20 +62,23 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_postings(reps: DataFrame) -> DataFrame:
-    """Inverted lists (value, doc_id) that hold each pair of similar documents together at least once.
+    """Inverted lists (value, doc_id, common) that hold each pair of similar documents together at least once.
 
     Two similar documents share at least COMMON_SHARE of a sketch, so they share one of
     the rarest values that make up the rest of it and one more. Only these are listed.
     Passages that very many documents have are thus listed only for documents that hold
-    little else. Values of one document alone come first and need no list.
+    little else. Values of one document alone come first and need no list. ``common`` is
+    high for documents whose values many others have, such as the original of many copies.
     """
     values = reps.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     own = Window.partitionBy("doc_id")
     listed = values.join(shared, "value").withColumns({
+        "common": F.sum("docs").over(own),
         "place": F.row_number().over(own.orderBy("docs", "value")) + F.col("size") - F.count(F.lit(1)).over(own),
     })
-    return listed.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * COMMON_SHARE) + 1).select("value", "doc_id")
+    return listed.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * COMMON_SHARE) + 1).select(
+        "value", "doc_id", "common")
 
 
 def _links(pairs: DataFrame, reps: DataFrame, sets: DataFrame) -> DataFrame:
@@ -96,6 +100,32 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
 
+def _unlinked_pairs(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (src, dst) in different components that may yet be similar.
+
+    Only documents of lists that hold several components are asked. Their full sets are
+    ordered by how rare each shingle is among them. Of two similar sets, the larger has one of
+    the smaller's rarest shingles among its own rarest, so only these are joined, and the first
+    one in common leaves enough further shingles in both (``spare``). Documents that have just
+    the common part of a large group of copies thus don't meet all of it.
+    """
+    mixed = placed.groupBy("value").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    asked = placed.join(mixed.select("value"), "value", "left_semi").select("doc_id", "component").distinct()
+    shingles = saved(sets.join(asked, "doc_id").select(
+        "doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))
+    ranked = shingles.join(shared, "shingle").withColumn(
+        "spare", F.col("size") - F.row_number().over(Window.partitionBy("doc_id").orderBy("docs", "shingle")))
+    rare = saved(ranked.where(F.col("docs") > 1).where(
+        F.col("spare") >= F.ceil(F.col("size") * SIMILARITY_PCT / 100) - 1).drop("docs"), "rare_shingles")
+    smaller = rare.where(F.col("spare") >= F.ceil(F.col("size") * 2 * SIMILARITY_PCT / (100 + SIMILARITY_PCT)) - 1).select(
+        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "size", "spare")])
+    met = rare.join(smaller, "shingle").where(
+        (F.col("component") != F.col("x_component")) & (F.col("x_size") <= F.col("size"))
+        & ((F.least("spare", "x_spare") + 1) * (100 + SIMILARITY_PCT) >= (F.col("size") + F.col("x_size")) * SIMILARITY_PCT))
+    return met.select(*_ordered("doc_id", "x_doc_id")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its set size, its component and whether it is the one to keep.
 
@@ -106,9 +136,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated rows stay, with equal results. A row without an id is kept, without a component.
 
     Equal sets are merged first. Each inverted list is then compared with a few pivots of its
-    own, which links large groups of copies with as many pairs as they have members. Only
-    members that this leaves in another component than most of their list are compared with all
-    of the list, so no link that could join two components is missed.
+    own, which links large groups of copies with as many pairs as they have members. Where a list
+    still holds several components, an exact prefix filter on the full sets finds all further pairs
+    that could join two of them, so no such link is missed.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = saved(texts.mapInArrow(
@@ -121,7 +151,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = saved(texts.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
 
-    pivots = lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(F.min("doc_id").alias("pivot"))
+    central = F.max(F.struct("common", "doc_id")).getField("doc_id")
+    pivots = lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(central.alias("pivot"))
     first = saved(lists.join(pivots.select("value", "pivot"), "value").where("doc_id <> pivot")
                   .select(*_ordered("doc_id", "pivot")).distinct(), "pairs")
     links = saved(_links(first, reps, sets), "links")
@@ -129,11 +160,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = lists.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    counts = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = counts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("m"), F.count(F.lit(1)).alias("parts"))
-    split = saved(placed.join(main.where("parts > 1").select("value", F.col("m.component").alias("main")), "value"), "split")
-    apart = split.where("component <> main").select("value", F.col("doc_id").alias("other"), F.col("component").alias("theirs"))
-    rest = apart.join(split, "value").where("component <> theirs").select(*_ordered("doc_id", "other")).distinct()
+    rest = _unlinked_pairs(saved(placed, "placed"), sets)
     more = saved(_links(rest.join(first, ["src", "dst"], "left_anti"), reps, sets), "links")
     if not more.isEmpty():
         grouped = components(links.union(more))
