@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the words and word beginnings that tell
-toxic from other examples. An inverted index over the examples keeps, for each term and
-block of examples, the largest weight. Blocks are searched in the order of the cosine
-that they can reach at most, until none can hold a nearer example, so the nearest
+Examples and documents are TF-IDF vectors over the words and word beginnings that toxic
+examples hold clearly more often than others. An inverted index over the examples keeps, for each term and
+block of examples, the largest weight. The blocks that can reach the highest cosine are
+searched first, and then only those that may still hold a nearer example, so the nearest
 examples are exact. They vote by their nearness, and the votes are calibrated on examples
 that are left out of their own vote.
 """
@@ -21,12 +21,14 @@ from flowlens.llm.tables import read_table
 from flowlens.llm.words import text_bytes, word_hashes
 
 #: The examples of each label that are indexed at most, chosen by a hash of their ids.
-EXAMPLES_PER_LABEL = 3000
+EXAMPLES_PER_LABEL = 2000
 #: Terms that are indexed at most, and how clearly (chi-square) each must tell the labels apart.
-MAX_TERMS = 4096
+MAX_TERMS = 2048
 MIN_CHI_SQUARE = 15
 NEIGHBOURS = 20
 BLOCK = 64
+#: Blocks that are searched first, to know how near an example must be to matter.
+FIRST_BLOCKS = 6
 THRESHOLD = 0.3
 BEGINNINGS = (3, 4, 5)
 
@@ -66,13 +68,10 @@ class ExampleIndex:
         self.vectors = [(vectors[k][0], self.weights(*vectors[k])) for k in order]
         self.priors = np.where(self.labels == 1, priors[1], priors[0])
         blocks = -(-n // BLOCK)
-        self.highest = np.zeros((len(terms), blocks))
-        self.lists = [{} for _ in range(blocks)]
+        self.lists = np.zeros((len(terms), blocks * BLOCK), np.float32)
         for k, (at, w) in enumerate(self.vectors):
-            np.maximum.at(self.highest, (at, k // BLOCK), w)
-            for term, x in zip(at.tolist(), w.tolist(), strict=True):
-                self.lists[k // BLOCK].setdefault(term, []).append((k % BLOCK, x))
-        self.lists = [{t: (np.array([k for k, _ in x]), np.array([w for _, w in x])) for t, x in block.items()} for block in self.lists]
+            self.lists[at, k] = w
+        self.highest = self.lists.reshape(len(terms), blocks, BLOCK).max(2)
         self.no_terms = self.share(np.array([k for k, (at, _) in enumerate(self.vectors) if not len(at)], int), None)
         self.steps = None
 
@@ -86,23 +85,21 @@ class ExampleIndex:
         return float((w * self.labels[who]).sum() / w.sum()) if len(who) and w.sum() else 0.0
 
     def nearest(self, at: np.ndarray, w: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of largest cosine above 0, nearest first, ties to the earlier in the index."""
+        """The examples of largest cosine above 0, nearest first; of equally near ones, any."""
         bounds = w @ self.highest[at]
+        order = np.argsort(-bounds, kind="stable")
         who, near = np.zeros(0, int), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(near) == NEIGHBOURS and bounds[b] < near[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, x in zip(at.tolist(), w.tolist(), strict=True):
-                if term in self.lists[b]:
-                    where, weights = self.lists[b][term]
-                    scores[where] += x * weights
-            if b == but // BLOCK:
-                scores[but % BLOCK] = 0
-            hit = np.flatnonzero(scores)
-            who, near = np.concatenate([who, b * BLOCK + hit]), np.concatenate([near, scores[hit]])
-            best = np.lexsort((who, -near))[:NEIGHBOURS]
-            who, near = who[best], near[best]
+        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            least = near[-1] if len(near) == NEIGHBOURS else 0
+            some = some[bounds[some] > least + 1e-6]
+            if len(some):
+                places = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+                scores = w @ self.lists[np.ix_(at, places)]
+                scores[places == but] = 0
+                hit = np.flatnonzero(scores > least)
+                who, near = np.concatenate([who, places[hit]]), np.concatenate([near, scores[hit]])
+                best = np.lexsort((who, -near))[:NEIGHBOURS]
+                who, near = who[best], near[best]
         return who, near
 
     def calibrate(self) -> None:
@@ -111,6 +108,7 @@ class ExampleIndex:
         bins = np.minimum((raw * 10).astype(int), 9)
         shares = [self.share(np.flatnonzero((raw >= 0) & (bins == b)), None) if ((raw >= 0) & (bins == b)).any() else b / 10 + 0.05 for b in range(10)]
         self.steps = np.maximum.accumulate(shares)
+        self.vectors = None
 
     def score(self, terms: np.ndarray) -> tuple[float, list[int]]:
         place = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
@@ -137,7 +135,7 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
             F.count(F.lit(1)).cast("double").alias("docs"), F.sum("toxic").cast("double").alias("bad"))
         apart = F.col("bad") * n - F.col("docs") * p
         spread = F.col("docs") * (n - F.col("docs")) * p * (n - p)
-        strong = seen.where(spread > 0).withColumn("chi", apart * apart * n / spread).where(F.col("chi") >= MIN_CHI_SQUARE)
+        strong = seen.where((spread > 0) & (apart > 0)).withColumn("chi", apart * apart * n / spread).where(F.col("chi") >= MIN_CHI_SQUARE)
         terms = np.sort(np.array([r["term"] for r in strong.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()], np.int64))
         kept = F.broadcast(docs.sparkSession.createDataFrame([(int(x), k) for k, x in enumerate(terms)], "term long, at int"))
         pairs = rows.select("doc_id", F.explode(F.arrays_zip("terms", "counts")).alias("x")).select("doc_id", "x.terms", "x.counts")
