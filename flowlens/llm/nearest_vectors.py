@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     few = asked.join(first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
     if not few.isEmpty():
         table = index.where(F.col("bucket") < 4096 ** DIRECTIONS).select("bucket").distinct()
-        rest = search(few.crossJoin(F.broadcast(table)).select("vec_id", "v", "bucket"))
+        rest = search(saved(few.crossJoin(table).select("vec_id", "v", "bucket"), "visits"))
         first = first.join(few.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
     return first.select("query_id", "rank", "vec_id", "score")
 
