@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.features import normalized_sensor
 
-SENSOR_REGISTER_MAX_ROWS = 100_000
-
 
 def first_delivery(live: DataFrame, columns: Sequence[str] | None = None,
                    latest: bool = False) -> DataFrame:
@@ -35,22 +33,12 @@ def first_delivery(live: DataFrame, columns: Sequence[str] | None = None,
     return chosen.select("record_id", "_d.*").select(*order)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The count runs on the small side only; a larger table joins by shuffle.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def with_sensor(records: DataFrame, sensors: DataFrame) -> DataFrame:
     """Attach the register entry (site, retired_at) matching the normalised sensor id.
 
     Records whose id is NULL or unregistered get NULL register columns.
     """
-    register = bounded_broadcast(
-        sensors.select(F.col("sensor_id").alias("_reg_id"), "site", "retired_at"),
-        SENSOR_REGISTER_MAX_ROWS)
+    register = sensors.select(F.col("sensor_id").alias("_reg_id"), "site", "retired_at")
     keyed = records.withColumn("_norm_id", normalized_sensor(F.col("sensor_id")))
     return keyed.join(register, keyed["_norm_id"] == register["_reg_id"], "left")
 
@@ -143,10 +131,12 @@ def source_fan_out(live: DataFrame) -> DataFrame:
                  F.min("stime").alias("first_seen"), F.max("stime").alias("last_seen")))
 
 
-def approx_distinct_hosts(live: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_hosts(live: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day of stime: exact distinct records and approximate distinct
     trimmed source and destination addresses (HyperLogLog++, ``rsd`` error)."""
-    return live.groupBy(F.to_date("stime").alias("day")).agg(
-        F.countDistinct("record_id").alias("flows"),
+    day = F.to_date("stime").alias("day")
+    flows = live.groupBy(day).agg(F.countDistinct("record_id").alias("flows"))
+    hosts = live.groupBy(day).agg(
         F.approx_count_distinct(F.trim("srcip"), rsd).alias("sources"),
         F.approx_count_distinct(F.trim("dstip"), rsd).alias("destinations"))
+    return flows.join(hosts, "day")

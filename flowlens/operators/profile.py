@@ -47,7 +47,7 @@ def _lane(data_type: T.DataType) -> str:
     return "s"
 
 
-def profile_table(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
+def profile_table(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """One row per column: rows, nulls, nans, infinities, approximate distinct
     non-NULL values, and min / max (NaN ignored) as text.
 

@@ -171,9 +171,14 @@ def quarantine_and_curate_job(spark: SparkSession, train_path: str, test_path: s
 
 
 def quarantine_and_curate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned row with its quarantine flag and reasons."""
-    marked = mark_quarantine(_curated(spark, data_dir))
-    return marked.select("dataset_split", "srcip", "dstip", "proto", "dur", "sbytes", "dbytes",
+    """Publish the good rows, quarantine the bad ones, and return every row with its flag and reasons."""
+    work = run_folder(spark, "quarantine")
+    result = quarantine_and_curate_job(spark, table_path(data_dir, "train_flows"), table_path(data_dir, "test_flows"),
+                                       f"{work}/lake", f"{work}/quarantine")
+    good = read_curated(spark, result.lake_path).withColumns({
+        "quarantined": F.lit(False), "reasons": F.array().cast("array<string>")})
+    bad = spark.read.schema(good.drop("quarantined").schema).parquet(result.quarantine_path).withColumn("quarantined", F.lit(True))
+    return good.unionByName(bad, allowMissingColumns=True).select("dataset_split", "srcip", "dstip", "proto", "dur", "sbytes", "dbytes",
                          "label", "quarantined", "reasons")
 
 

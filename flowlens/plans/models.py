@@ -15,8 +15,8 @@ from flowlens.ml.prepare import random_split, sanitize_features
 from flowlens.ml.runs import new_run_id, record_run
 from flowlens.ml.train import fit_logistic
 from flowlens.plans.etl import _curated
-from flowlens.plans.training import (materialized_warehouse_rows, score_live, scored_test_split,
-                                     train_attack_classifier_job, valid_label)
+from flowlens.plans.training import (actual_class, content_key, materialized_warehouse_rows, score_live, scored_test_split,
+                                     train_attack_classifier_job)
 from flowlens.plans.warehouse import Warehouse, build_feature_table_job, publish_feature_table
 from flowlens.schemas import BASELINE_FEATURES, DETECTOR_FEATURES
 from flowlens.session import run_folder
@@ -28,17 +28,16 @@ def train_baseline_job(spark: SparkSession, events: DataFrame, runs_path: str,
     """Fit the unweighted, unscaled five-feature baseline on a seeded 70/30 random
     split of the feature table and return (run_id, train_rows, test_rows, roc_auc).
 
-    Rows with a label other than 0 or 1 are counted in the split but not fitted or
-    scored. The hold-out AUC is 0.0 when it holds a single class.
+    Labels other than 1 count as 0. The hold-out AUC is 0.0 when it holds a single class.
     """
-    rows = sanitize_features(events, BASELINE_FEATURES, keep=["row_id", "label"])
-    split = random_split(rows, "row_id", 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = events.withColumn("content", content_key(events, ("row_id",))).withColumn("label", actual_class())
+    rows = sanitize_features(keyed, BASELINE_FEATURES, keep=["row_id", "label", "content"])
+    split = random_split(rows, "content", 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["part"]: int(r["n"]) for r in
              split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    usable = split.where(valid_label())
-    model = fit_logistic(usable.where(F.col("part") == "train"), BASELINE_FEATURES, "label",
+    model = fit_logistic(split.where(F.col("part") == "train"), BASELINE_FEATURES, "label",
                          c=c, max_iter=max_iter)
-    held = usable.where(F.col("part") == "test").withColumn("probability", model.probability())
+    held = split.where(F.col("part") == "test").withColumn("probability", model.probability())
     auc = roc_auc(held, one_class_value=0.0)
     run_id = new_run_id()
     record_run(spark, runs_path, run_id, "attack_detection_baseline", "logistic_regression_baseline",
@@ -76,7 +75,7 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     Trees need no feature scaling and cope with the skewed, non-linear category
     boundaries better than a linear model; training is distributed by MLlib.
     """
-    curated = _curated(spark, data_dir).where(valid_label())
+    curated = _curated(spark, data_dir).where(F.col("label").isin(0, 1))
     rows = sanitize_features(curated.withColumn("class_name", class_name_column()),
                              DETECTOR_FEATURES, keep=["dataset_split", "class_name"])
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,13 +114,13 @@ def train_tree_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -
     logistic = train_attack_classifier_job(spark, flows, f"{root}/models", f"{root}/runs")
     test_scored = scored_test_split(spark, logistic, flows).persist(StorageLevel.MEMORY_AND_DISK)
     results = [("logistic_regression",) + _metrics(test_scored)]
-    train = sanitize_features(flows.where((F.col("dataset_split") == "train") & valid_label()),
+    train = sanitize_features(flows.where(F.col("dataset_split") == "train").withColumn("label", actual_class()),
                               DETECTOR_FEATURES, keep=["label"])
     assembler = VectorAssembler(inputCols=DETECTOR_FEATURES, outputCol="_x")
     forest = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=trees, maxDepth=10,
                                     seed=42).fit(
         assembler.transform(train.withColumn("_y", F.col("label").cast("double"))))
-    test = sanitize_features(flows.where((F.col("dataset_split") == "test") & valid_label()),
+    test = sanitize_features(flows.where(F.col("dataset_split") == "test").withColumn("label", actual_class()),
                              DETECTOR_FEATURES, keep=["label"])
     scored = (forest.transform(assembler.transform(test))
               .select("label", vector_to_array("probability")[1].alias("probability"),
@@ -187,4 +186,5 @@ def random_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "random-split")
     table = build_feature_table_job(spark, table_path(data_dir, "train_flows"),
                                     table_path(data_dir, "test_flows"), f"{root}/feature_table")
-    return random_split(table.select("row_id", "label"), "row_id", 0.3, 42)
+    keyed = table.select("row_id", "label", content_key(table, ("row_id",)).alias("content"))
+    return random_split(keyed, "content", 0.3, 42).drop("content")

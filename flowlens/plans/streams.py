@@ -20,14 +20,14 @@ from flowlens.session import run_folder
 from flowlens.sources.tables import read_live_flows
 from flowlens.streaming import live as streams
 
-FEED_FILE = "live_flows.parquet"
+#: The feed's file or folder. As a pattern it may be either; a plain path would have to be a folder.
+FEED = "live_flows.parque[t]"
 
 
 def stream_ingest_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated live records (earliest delivery), sensor id normalised, with day."""
     work = run_folder(spark, "ingest")
-    query = streams.start_ingest(spark, data_dir, f"{work}/live_flows", f"{work}/checkpoint",
-                                 glob=FEED_FILE)
+    query = streams.start_ingest(spark, f"{data_dir}/{FEED}", f"{work}/live_flows", f"{work}/checkpoint")
     query.awaitTermination()
     return streams.ingested_table(spark, f"{work}/live_flows")
 
@@ -43,8 +43,7 @@ def stream_traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = run_folder(spark, "traffic")
     records = f"{work}/live_flows"
-    streams.start_ingest(spark, data_dir, records, f"{work}/ingest-checkpoint",
-                         glob=FEED_FILE).awaitTermination()
+    streams.start_ingest(spark, f"{data_dir}/{FEED}", records, f"{work}/ingest-checkpoint").awaitTermination()
     streams.start_traffic_monitor(spark, records, f"{work}/windows",
                                   f"{work}/monitor-checkpoint").awaitTermination()
     emitted = spark.read.parquet(f"{work}/windows").select("window_start", "proto", "flows", "bytes")
@@ -58,8 +57,7 @@ def stream_traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_port_scan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources touching at least 100 distinct host-port pairs within a minute."""
     work = run_folder(spark, "port-scan")
-    query = streams.start_port_scan_detector(spark, data_dir, work, f"{work}/checkpoint",
-                                             glob=FEED_FILE)
+    query = streams.start_port_scan_detector(spark, f"{data_dir}/{FEED}", work, f"{work}/checkpoint")
     query.awaitTermination()
     return streams.latest_results(spark, f"{work}/alerts", ["window_start", "srcip"]).select(
         "window_start", "srcip", "pairs", "flows")
@@ -83,8 +81,8 @@ def stream_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _train(spark, data_dir)
     model, scaler = load_detector(spark, run.model_dir)
     work = run_folder(spark, "alerts")
-    query = streams.start_alert_counter(spark, data_dir, work, f"{work}/checkpoint",
-                                        record_scorer(model, scaler), glob=FEED_FILE)
+    query = streams.start_alert_counter(spark, f"{data_dir}/{FEED}", work, f"{work}/checkpoint",
+                                        record_scorer(model, scaler))
     query.awaitTermination()
     return streams.latest_results(spark, f"{work}/alerts", ["window_start", "sensor_id"]).select(
         "window_start", "sensor_id", "flows", "alerts")
@@ -97,5 +95,6 @@ def merge_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     live = read_live_flows(spark, data_dir)
     days = sorted(r["d"] for r in live.select(F.to_date("received_at").alias("d")).distinct().collect())
     for day in days:
-        merge_latest(live.where(F.to_date("received_at") == F.lit(day)), table)
+        since = F.lit(day).cast("timestamp")
+        merge_latest(live.where((F.col("received_at") >= since) & (F.col("received_at") < since + F.expr("interval 1 day"))), table)
     return spark.read.parquet(table).select(*[f.name for f in LIVE_FLOW_SCHEMA.fields])

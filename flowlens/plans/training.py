@@ -33,9 +33,15 @@ from flowlens.session import run_folder
 from flowlens.sources.tables import read_live_flows
 
 
-def valid_label():
-    """Rows a binary detector can learn from: label 0 or 1."""
-    return F.col("label").isin(0, 1)
+def actual_class(label: str = "label"):
+    """1 for attacks; any other label counts as normal traffic."""
+    return F.coalesce((F.col(label) == 1).cast("int"), F.lit(0))
+
+
+def content_key(rows: DataFrame, but: tuple[str, ...]):
+    """A hash of a row's content. Splits go by it, so they don't depend on how rows are
+    partitioned or numbered; rows with equal content are interchangeable."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns if c not in but])
 
 
 @dataclass
@@ -66,19 +72,24 @@ RUN_SUMMARY_SCHEMA = (
 
 def split_training_rows(flows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Train-split warehouse rows with sanitised features and a stratified ``part``."""
+    return stratified_split(training_rows(flows), "content", "label", fraction, seed).drop("content")
+
+
+def training_rows(flows: DataFrame) -> DataFrame:
+    """Train-split warehouse rows: id, label, a content hash and the sanitised features."""
     rows = flows.where(F.col("dataset_split") == "train")
-    prepared = sanitize_features(rows, DETECTOR_FEATURES, keep=["id", "label"])
-    return stratified_split(prepared, "id", "label", fraction, seed)
+    keyed = rows.withColumn("content", content_key(rows, ("id", "loaded_at")))
+    return sanitize_features(keyed, DETECTOR_FEATURES, keep=["id", "label", "content"])
 
 
 def fit_detector(split: DataFrame, c: float = 1.0, max_iter: int = 1000,
                  train_part: str = "train") -> tuple[LinearModel, ScalerStats, DataFrame]:
-    """Fit scaler and balanced model on the ``train_part`` rows with labels 0 or 1.
+    """Fit scaler and balanced model on all ``train_part`` rows; labels other than 1 count as 0.
 
     Returns the model, the scaler and every input row scaled, with probability
     and prediction.
     """
-    usable = split.where(valid_label())
+    usable = split.withColumn("label", actual_class())
     training = usable.where(F.col("part") == train_part)
     scaler = fit_scaler(training, DETECTOR_FEATURES)
     keep = [c_ for c_ in split.columns if c_ not in DETECTOR_FEATURES]
@@ -102,7 +113,7 @@ def train_attack_classifier_job(spark: SparkSession, flows: DataFrame, model_roo
     """
     total = require_rows(flows.where(F.col("dataset_split") == "train"), "train-split rows")
     split = split_training_rows(flows, 0.2, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = class_counts(split, "label")
+    labels = class_counts(split.select(actual_class().alias("label")), "label")
     parts = {r["part"]: int(r["n"]) for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     model, scaler, scored = fit_detector(split, c=c, max_iter=max_iter)
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -177,7 +188,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and balancing weight n / (k x rows) per label of the training part."""
     split = split_training_rows(materialized_warehouse_rows(spark, data_dir))
-    counts = (split.where(F.col("part") == "train").groupBy("label")
+    counts = (split.where(F.col("part") == "train").groupBy(actual_class().alias("label"))
               .agg(F.count(F.lit(1)).alias("rows")))
     everything = Window.partitionBy()
     return (counts.withColumn("_n", F.sum("rows").over(everything))
@@ -186,9 +197,9 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_test_split(spark: SparkSession, run: DetectorRun, flows: DataFrame) -> DataFrame:
-    """Test-split rows (label 0 or 1) scored with the saved model and scaler of ``run``."""
+    """All test-split rows scored with the saved model and scaler of ``run``."""
     model, scaler = load_detector(spark, run.model_dir)
-    rows = sanitize_features(flows.where((F.col("dataset_split") == "test") & valid_label()),
+    rows = sanitize_features(flows.where(F.col("dataset_split") == "test").withColumn("label", actual_class()),
                              DETECTOR_FEATURES, keep=["id", "label"])
     scaled = standardize(rows, scaler, keep=["id", "label"])
     return (scaled.withColumn("probability", model.probability())
@@ -213,7 +224,7 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_live(spark: SparkSession, live: DataFrame, model_dir: str) -> DataFrame:
     """Score each live record once (its earliest delivery) with a saved detector."""
     model, scaler = load_detector(spark, model_dir)
-    records = first_delivery(live)
+    records = first_delivery(live, ["sensor_id", "stime", *DETECTOR_FEATURES])
     rows = sanitize_features(records, DETECTOR_FEATURES, keep=["record_id", "sensor_id", "stime"])
     scaled = standardize(rows, scaler, keep=["record_id", "sensor_id", "stime"])
     return scaled.select("record_id", "sensor_id", "stime",
@@ -239,9 +250,7 @@ def score_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Stratified k-fold metrics of the balanced detector on the train split."""
     flows = materialized_warehouse_rows(spark, data_dir)
-    rows = sanitize_features(flows.where(F.col("dataset_split") == "train"), DETECTOR_FEATURES,
-                             keep=["id", "label"])
-    folded = assign_folds(rows, "id", "label", k=k, seed=42).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = assign_folds(training_rows(flows), "content", "label", k=k, seed=42).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
     for fold in range(1, k + 1):
         split = folded.withColumn("part", F.when(F.col("fold") == fold, "held").otherwise("train"))

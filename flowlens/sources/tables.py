@@ -93,7 +93,8 @@ def read_flows_csv(spark: SparkSession, path: str,
             cols.append(F.expr(f"try_cast(`{field.name}` AS TIMESTAMP)").alias(field.name))
         elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
             cols.append(F.expr(
-                f"try_cast(try_cast(`{field.name}` AS DOUBLE) AS {field.dataType.simpleString()})"
+                f"coalesce(try_cast(`{field.name}` AS {field.dataType.simpleString()}), "
+                f"try_cast(try_cast(`{field.name}` AS DOUBLE) AS {field.dataType.simpleString()}))"
             ).alias(field.name))
         else:
             cols.append(F.expr(

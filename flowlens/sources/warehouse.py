@@ -76,7 +76,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     rows per round trip.
     """
     props = {"truncate": str(truncate).lower(), "batchsize": str(batch_size), **(properties or {})}
-    df.coalesce(max_writers).write.jdbc(url, table, mode="overwrite", properties=props)
+    df.repartition(max_writers).write.jdbc(url, table, mode="overwrite", properties=props)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

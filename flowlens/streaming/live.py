@@ -19,6 +19,8 @@ a batch replayed after a failure neither loses nor repeats rows:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -190,7 +192,8 @@ class WindowedRecordsBatch:
         touched = prepared.select(*self.keys, "day").distinct()
         days = batch_days(prepared)
         all_records = spark.read.parquet(self.records).where(F.col("day").isin(days))
-        affected = all_records.join(touched, self.keys + ["day"], "left_semi")
+        same = [all_records[k].eqNullSafe(touched[k]) for k in (*self.keys, "day")]
+        affected = all_records.join(touched, reduce(and_, same), "left_semi")
         (self.summarize(affected).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(self.results))
         new.unpersist()
