@@ -1,8 +1,8 @@
 """Find benchmark passages in documents with a positional inverted index.
 
-The index lists, for each word that a benchmark item has, the documents and positions that
-hold it. Each window of an item is looked up by its rarest word; the lists of its second
-rarest word, shifted by the distance between the two, must name the same alignment. What is
+The index lists, for each pair of neighbouring words that a benchmark item has, the documents
+and positions that hold it (single words for items of one word). Each window of an item is
+looked up by its rarest pair; the lists of its second rarest pair, shifted by the distance between the two, must name the same alignment. What is
 left is compared word by word.
 """
 
@@ -31,8 +31,16 @@ def _words(df: DataFrame, text: str, *keep: str) -> DataFrame:
     return parts.select(*keep, F.posexplode("words").alias("at", "word")).where("word <> ''").withColumn("word", _lower(F.col("word")))
 
 
+def _pairs(df: DataFrame, text: str, *keep: str) -> DataFrame:
+    """One row per word and its follower: position ``at`` of the first and a hash of both as ``term``."""
+    parts = df.select(*keep, F.array_remove(F.split(F.regexp_replace(text, "^" + NO_WORD, ""), NO_WORD), "").alias("words"))
+    both = F.arrays_zip(F.col("words").alias("a"), F.slice("words", F.lit(2), F.size("words")).alias("b"))
+    return parts.where(F.size("words") > 1).select(*keep, F.posexplode(both).alias("at", "pair")).where("pair.b is not null").select(
+        *keep, "at", F.xxhash64(_lower(F.col("pair.a")), _lower(F.col("pair.b"))).alias("term"))
+
+
 def _anchors(windows: DataFrame, counts: DataFrame) -> DataFrame:
-    """The positions (first, second) of the two rarest words of each window."""
+    """The positions (first, second) of the two rarest terms of each window."""
     ranked = windows.join(counts, "term", "left").groupBy("item", "start").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term"))), 1, 2).alias("rare"))
     first, last = F.col("rare")[0], F.element_at("rare", -1)
@@ -46,19 +54,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     A window is ``window`` consecutive words of a benchmark item; an item of fewer words is one
     window. NULL texts and texts without words have no words; such items have no window. Ids
     identify documents and items; repeated rows count as one document, and each stays in the
-    result. The item text is looked up by a hash of each word, then confirmed on the words.
+    result. Terms are looked up by hashes; what they find is confirmed on the words.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null").distinct()
-    terms = saved(_words(items, "text", "item").select("item", "at", "word", F.xxhash64("word").alias("term")), "terms")
+    terms = saved(_words(items, "text", "item"), "item_words")
     words_of = terms.groupBy("item").agg(F.count(F.lit(1)).alias("length"))
-    windows = terms.join(words_of, "item").select("item", "at", "term", F.explode(F.sequence(
-        F.greatest(F.lit(0), F.col("at") - window + 1),
+    single = terms.join(words_of.where("length = 1"), "item").select("item", "at", F.xxhash64("word").alias("term"))
+    listed = saved(_pairs(items, "text", "item").union(single), "item_terms")
+    windows = listed.join(words_of, "item").select("item", "at", "term", F.explode(F.sequence(
+        F.greatest(F.lit(0), F.col("at") - window + 2),
         F.least(F.col("at"), F.greatest(F.lit(0), F.col("length") - window)))).alias("start"))
 
-    vocabulary = saved(terms.select("term").distinct(), "vocabulary")
-    index = saved(_words(texts.where("doc_id is not null"), "text", "doc_id")
-                  .select("doc_id", "at", F.xxhash64("word").alias("term")).join(vocabulary, "term"), "index")
+    vocabulary = saved(listed.select("term").distinct(), "vocabulary")
+    known = texts.where("doc_id is not null")
+    postings = _pairs(known, "text", "doc_id")
+    if not single.isEmpty():
+        postings = postings.union(_words(known, "text", "doc_id").select("doc_id", "at", F.xxhash64("word").alias("term")))
+    index = saved(postings.join(vocabulary, "term").select("doc_id", "at", "term"), "index")
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     anchors = saved(_anchors(windows, counts), "anchors")
     align = lambda at, term: index.withColumnRenamed("at", "place").join(
