@@ -61,7 +61,9 @@ def curate_flows_job(spark: SparkSession, train_path: str, test_path: str, lake_
         train, test = read_flows_csv(spark, train_path), read_flows_csv(spark, test_path)
     else:
         train, test = read_flow_table(spark, train_path), read_flow_table(spark, test_path)
-    curated = curated_rows(train, test, load_time).persist(StorageLevel.MEMORY_AND_DISK)
+    curated = curated_rows(train, test, load_time)
+    if enforce_gate:  # read twice: by the gate and by the write
+        curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks = quality_gate(curated) if enforce_gate else {}
         write_curated(curated, lake_path)

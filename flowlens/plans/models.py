@@ -15,7 +15,7 @@ from flowlens.ml.prepare import random_split, sanitize_features
 from flowlens.ml.runs import new_run_id, record_run
 from flowlens.ml.train import fit_logistic
 from flowlens.plans.etl import _curated
-from flowlens.plans.training import (actual_class, content_key, materialized_warehouse_rows, score_live, scored_test_split,
+from flowlens.plans.training import (actual_class, content_key, materialized_warehouse_rows, score_live_flows_job, scored_test_split,
                                      train_attack_classifier_job)
 from flowlens.plans.warehouse import Warehouse, build_feature_table_job, publish_feature_table
 from flowlens.schemas import BASELINE_FEATURES, DETECTOR_FEATURES
@@ -86,6 +86,7 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     test = assembler.transform(indexer.transform(rows.where(F.col("dataset_split") == "test")))
     model = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=50, maxDepth=12,
                                    seed=42).fit(train)
+    rows.unpersist()
     labels = indexer.labels
     predicted = model.transform(test).select("class_name", F.col("prediction").cast("int").alias("p"))
     names = F.element_at(F.array(*[F.lit(x) for x in labels] + [F.lit("<unseen>")]), F.col("p") + 1)
@@ -114,6 +115,7 @@ def train_tree_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -
     logistic = train_attack_classifier_job(spark, flows, f"{root}/models", f"{root}/runs")
     test_scored = scored_test_split(spark, logistic, flows).persist(StorageLevel.MEMORY_AND_DISK)
     results = [("logistic_regression",) + _metrics(test_scored)]
+    test_scored.unpersist()
     train = sanitize_features(flows.where(F.col("dataset_split") == "train").withColumn("label", actual_class()),
                               DETECTOR_FEATURES, keep=["label"])
     assembler = VectorAssembler(inputCols=DETECTOR_FEATURES, outputCol="_x")
@@ -127,6 +129,7 @@ def train_tree_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -
                       F.col("prediction").cast("int").alias("prediction"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     results.append(("random_forest",) + _metrics(scored))
+    scored.unpersist()
     return spark.createDataFrame(results, "model string, test_rows bigint, accuracy double, "
                                           "precision double, recall double, f1 double, auc double")
 
@@ -151,8 +154,8 @@ def score_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "score-drift")
     run = train_attack_classifier_job(spark, flows, f"{root}/models", f"{root}/runs")
     reference = run.scored.where(F.col("part") == "validation").select("probability")
-    live = score_live(spark, read_live_flows(spark, data_dir), run.model_dir).withColumn(
-        "day", F.to_date("stime")).persist(StorageLevel.MEMORY_AND_DISK)
+    live = score_live_flows_job(spark, read_live_flows(spark, data_dir), run.model_dir, f"{root}/scores").withColumn(
+        "day", F.to_date("stime"))
     bucket = F.least(F.floor(F.col("probability") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
     ref_bins = reference.groupBy(bucket.alias("bin")).agg(F.count(F.lit(1)).alias("b_n"))
     ref_total = F.sum("b_n").over(_all())

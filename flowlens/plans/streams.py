@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowlens.ml.prepare import ScalerStats, sanitize_features
 from flowlens.ml.runs import load_detector
 from flowlens.ml.train import LinearModel
-from flowlens.operators.merge import merge_latest
+from flowlens.operators.merge import merge_latest, merged_rows
 from flowlens.plans.training import _train
 from flowlens.schemas import DETECTOR_FEATURES, LIVE_FLOW_SCHEMA
 from flowlens.session import run_folder
@@ -97,4 +97,5 @@ def merge_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         since = F.lit(day).cast("timestamp")
         merge_latest(live.where((F.col("received_at") >= since) & (F.col("received_at") < since + F.expr("interval 1 day"))), table)
-    return spark.read.parquet(table).select(*[f.name for f in LIVE_FLOW_SCHEMA.fields])
+    merged = merged_rows(spark, table)
+    return (live if merged is None else merged).select(*[f.name for f in LIVE_FLOW_SCHEMA.fields])

@@ -136,6 +136,7 @@ def train_attack_classifier_job(spark: SparkSession, flows: DataFrame, model_roo
                 "C": c, "class_weight": "balanced", "seed": seed, **counts},
                {**metrics, "val_tp": val_conf.tp, "val_fp": val_conf.fp, "val_tn": val_conf.tn,
                 "val_fn": val_conf.fn}, model_dir)
+    scored.unpersist()
     split.unpersist()
     return DetectorRun(run_id, model_dir, model, scaler, counts, metrics, val_conf, scored)
 
@@ -179,8 +180,7 @@ def stratified_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split row's features z-scored with the training part's statistics."""
-    split = split_training_rows(materialized_warehouse_rows(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    split = split_training_rows(materialized_warehouse_rows(spark, data_dir))
     scaler = fit_scaler(split.where(F.col("part") == "train"), DETECTOR_FEATURES)
     return standardize(split, scaler, keep=["id", "part"])
 
@@ -214,6 +214,7 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_test_split(spark, run, flows).persist(StorageLevel.MEMORY_AND_DISK)
     conf = confusion(scored)
     auc = roc_auc(scored, one_class_value=float("nan"))
+    scored.unpersist()
     return spark.createDataFrame(
         [(conf.rows, conf.tp, conf.fp, conf.tn, conf.fn, conf.accuracy, conf.precision,
           conf.recall, conf.f1, auc)],

@@ -33,6 +33,12 @@ def build_session(master: str | None = None, app_name: str = "flowlens",
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Set the session's time zone to UTC, in which all days, hours and windows are meant."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from flowlens.operators.clean import normalize_columns
 from flowlens.schemas import LABELLED_FLOW_SCHEMA, LIVE_FLOW_SCHEMA, SENSOR_SCHEMA
+from flowlens.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,7 +52,11 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_flow_table(spark: SparkSession, path: str,
                     schema: T.StructType = LABELLED_FLOW_SCHEMA) -> DataFrame:
-    """Read a labelled flow export stored as Parquet, conformed to ``schema``."""
+    """Read a labelled flow export stored as Parquet, conformed to ``schema``.
+
+    Like all readers of flow tables, this sets the session's time zone to UTC.
+    """
+    use_utc(spark)
     return _conform(normalize_columns(spark.read.parquet(path)), schema)
 
 
@@ -62,6 +67,7 @@ def read_labelled_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def read_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
     return _conform(spark.read.parquet(table_path(data_dir, "live_flows")), LIVE_FLOW_SCHEMA)
 
 
@@ -78,6 +84,7 @@ def read_flows_csv(spark: SparkSession, path: str,
     line up. Every field is read as text and parsed leniently: text that is not a
     number becomes NULL. Columns the schema does not declare are kept as text.
     """
+    use_utc(spark)
     raw = normalize_columns(
         spark.read.option("header", True).option("inferSchema", False)
         .option("mode", "PERMISSIVE").csv(path)

@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from flowlens.functions.features import normalized_sensor
 from flowlens.operators.live import first_delivery
 from flowlens.schemas import LIVE_FLOW_SCHEMA
+from flowlens.session import use_utc
 
 LIVE_COLUMNS = [f.name for f in LIVE_FLOW_SCHEMA.fields]
 INGESTED_SCHEMA = T.StructType(LIVE_FLOW_SCHEMA.fields + [T.StructField("day", T.DateType())])
@@ -39,6 +40,7 @@ INGESTED_SCHEMA = T.StructType(LIVE_FLOW_SCHEMA.fields + [T.StructField("day", T
 def read_feed(spark: SparkSession, folder: str, glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """The live feed as a stream with the declared schema (files in arrival order)."""
+    use_utc(spark)
     reader = spark.readStream.schema(LIVE_FLOW_SCHEMA).option("latestFirst", False)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -89,7 +91,11 @@ def _batch_records(batch: DataFrame) -> DataFrame:
 
 class IngestBatch:
     """foreachBatch body of the ingest job: deduplicate into the day-partitioned table
-    and log rows in, rows written and repeat deliveries dropped per batch."""
+    and log rows in, rows written and repeat deliveries dropped per batch.
+
+    Each row keeps the id of the batch that wrote it. The rows written are counted in
+    the table, so that a batch replayed after its write still logs their true number.
+    """
 
     def __init__(self, table: str, progress: str):
         self.table = table
@@ -98,8 +104,12 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows_in = batch.count()
-        new, written = append_new_records(_batch_records(batch), self.table)
+        records = _batch_records(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        new, _ = append_new_records(records, self.table)
+        stored = spark.read.parquet(self.table).where(F.col("day").isin(batch_days(records)))
+        written = stored.where(F.col("batch_id") == batch_id).count()
         new.unpersist()
+        records.unpersist()
         spark.createDataFrame([(batch_id, rows_in, written, rows_in - written)],
                               "batch_id long, rows_in long, rows_written long, dropped long") \
             .coalesce(1).write.mode("append").parquet(self.progress)
@@ -124,7 +134,7 @@ def ingested_table(spark: SparkSession, table: str) -> DataFrame:
 def dropped_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """Repeat deliveries dropped per micro-batch.
 
-    A replayed batch logs again, writing nothing new; its first entry counts.
+    A replayed batch logs again, with the same counts.
     """
     return (spark.read.parquet(f"{table}_progress").groupBy("batch_id")
             .agg(F.max("rows_in").alias("rows_in"), F.max("rows_written").alias("rows_written"))

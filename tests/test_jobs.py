@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import engineer_features
-from flowlens.operators.merge import merge_latest
+from flowlens.operators.merge import merge_latest, merged_rows
 from flowlens.operators.quality import QualityGateError
 from flowlens.plans.etl import curate_flows_job
 from flowlens.plans.warehouse import Warehouse, load_flow_warehouse_job
 from flowlens.schemas import LABELLED_FLOW_SCHEMA, LIVE_FLOW_SCHEMA
 from flowlens.sources.lake import read_curated
-from flowlens.sources.tables import read_flows_csv
+from flowlens.sources.tables import read_flow_table, read_flows_csv
 from flowlens.streaming import live as streams
 
 # Flow records, addresses and sensor ids below are made up for the tests.
@@ -132,11 +132,42 @@ def test_merge_keeps_latest_delivery_whatever_the_batches(spark, scratch_dir):
         for part in cut:
             merge_latest(spark.createDataFrame(part, LIVE_FLOW_SCHEMA), table)
         merge_latest(spark.createDataFrame(cut[-1], LIVE_FLOW_SCHEMA), table)
-        got = {r["record_id"]: r["proto"] for r in spark.read.parquet(table).collect()}
+        got = {r["record_id"]: r["proto"] for r in merged_rows(spark, table).collect()}
         assert got == expected
     assert df.count() == 6
 
 
+def test_failed_merge_leaves_the_table_as_before(spark, scratch_dir):
+    table = f"{scratch_dir}/merged"
+    merge_latest(spark.createDataFrame([live_row(1, 1), live_row(2, 2)], LIVE_FLOW_SCHEMA), table)
+    before = sorted(merged_rows(spark, table).collect())
+    late = live_row(3, 60 * 24)
+    broken = spark.createDataFrame([live_row(1, 5, proto="udp"), late], LIVE_FLOW_SCHEMA).withColumn(
+        "proto", F.when(F.col("record_id") == 3, F.raise_error(F.lit("made up for the test")).cast("string")).otherwise(F.col("proto")))
+    with pytest.raises(Exception, match="made up for the test"):
+        merge_latest(broken, table)
+    assert sorted(merged_rows(spark, table).collect()) == before
+
+
+def test_replay_after_a_stop_before_the_log_counts_dropped_deliveries(spark, scratch_dir):
+    table = f"{scratch_dir}/ingested"
+    batch = spark.createDataFrame([live_row(1, 1), live_row(1, 3), live_row(2, 2)], LIVE_FLOW_SCHEMA)
+    streams.IngestBatch(table, f"{scratch_dir}/lost_log")(batch, 0)
+    streams.IngestBatch(table, f"{table}_progress")(batch, 0)
+    assert streams.dropped_deliveries(spark, table).select("rows_in", "rows_written", "dropped").collect() == [(3, 2, 1)]
+
+
+def test_days_are_utc_in_any_session(spark, scratch_dir):
+    write_flows(spark, [flow(1)], f"{scratch_dir}/train_flows.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = read_flow_table(spark, f"{scratch_dir}/train_flows.parquet")
+        assert rows.select(F.hour("stime")).first()[0] == T0.hour
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_ingest_stream_survives_restarts_without_loss_or_repeats(spark, scratch_dir):
     feed = f"{scratch_dir}/feed"
     batches = [[live_row(1, 1), live_row(2, 2)], [live_row(1, 3), live_row(3, 4)],
