@@ -68,28 +68,28 @@ def confusion_matrix(scored: DataFrame, label_col: str = "label",
 
 
 def roc_points(scored: DataFrame, label_col: str = "label", score_col: str = "probability",
-               buckets: int = ROC_BUCKETS) -> DataFrame:
+               buckets: int = ROC_BUCKETS, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct score t: tp and fp = positives and negatives scoring >= t,
-    with pos and neg, the rows scoring exactly t."""
-    per_score = scored.groupBy(F.col(score_col).alias("threshold")).agg(
+    with pos and neg, the rows scoring exactly t. With ``by``, for each group of these columns."""
+    per_score = scored.groupBy(*by, F.col(score_col).alias("threshold")).agg(
         F.count_if(F.col(label_col) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label_col) != 1).cast("long").alias("neg"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = per_score.agg(F.percentile_approx("threshold", probs, 10000).alias("q")).first()["q"]
-    splits = [float("-inf")] + sorted(set(float(x) for x in (cuts or []))) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(float(x) for x in (cuts or [0.0]))) + [float("inf")]
     splits = [s for i, s in enumerate(splits) if i == 0 or s > splits[i - 1]]
     bucketed = Bucketizer(splits=splits, inputCol="threshold", outputCol="_bucket",
                           handleInvalid="keep").transform(per_score)
-    totals = bucketed.groupBy("_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    higher = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket",
+        *by, "_bucket",
         F.coalesce(F.sum("_bp").over(higher), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_on"))
-    inside = Window.partitionBy("_bucket").orderBy(F.col("threshold").desc()).rowsBetween(
+    inside = Window.partitionBy(*by, "_bucket").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .select("threshold", "pos", "neg",
+    return (bucketed.join(offsets if by else F.broadcast(offsets), [*by, "_bucket"])
+            .select(*by, "threshold", "pos", "neg",
                     (F.col("_op") + F.sum("pos").over(inside)).cast("long").alias("tp"),
                     (F.col("_on") + F.sum("neg").over(inside)).cast("long").alias("fp")))
 
@@ -130,3 +130,23 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "proba
     if pos_total == 0 or neg_total == 0:
         return one_class_value
     return float(row["S"]) / (pos_total * neg_total)
+
+
+def quality_by(scored: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: records, judged ones (label not NULL), confusion counts, class-1 metrics and exact AUC.
+
+    Metrics with a zero denominator are 0, and so is the AUC unless both classes occur.
+    """
+    y, p = F.col("label"), F.col("prediction")
+    ratio = lambda n, d: F.when(d > 0, n / d).otherwise(F.lit(0.0))
+    counts = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("records"), F.count("label").alias("judged"), F.count_if(y == 1).alias("attacks"),
+        F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y != 1) & (p == 1)).alias("fp"),
+        F.count_if((y != 1) & (p != 1)).alias("tn"), F.count_if((y == 1) & (p != 1)).alias("fn"))
+    pos, neg = F.sum("pos").cast("double"), F.sum("neg").cast("double")
+    above = F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2.0))
+    areas = roc_points(scored.where(y.isNotNull()), by=(by,)).groupBy(by).agg(ratio(above, pos * neg).alias("auc"))
+    tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
+    return counts.join(areas, by, "left").select(
+        *counts.columns, ratio(tp + tn, F.col("judged")).alias("accuracy"), ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, tp + fn).alias("recall"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), F.coalesce("auc", F.lit(0.0)).alias("auc"))

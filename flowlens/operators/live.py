@@ -33,6 +33,15 @@ def first_delivery(live: DataFrame, columns: Sequence[str] | None = None,
     return chosen.select("record_id", "_d.*").select(*order)
 
 
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One row per judged record_id: the label of its latest verdict, 1 for attacks, 0 for other numbers.
+
+    Records whose latest verdict withdraws the label are left out.
+    """
+    latest = verdicts.groupBy("record_id").agg(F.max_by("label", "decided_at").alias("label"))
+    return latest.where(F.col("label").isNotNull()).withColumn("label", (F.col("label") == 1).cast("int"))
+
+
 def with_sensor(records: DataFrame, sensors: DataFrame) -> DataFrame:
     """Attach the register entry (site, retired_at) matching the normalised sensor id.
 

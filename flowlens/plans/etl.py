@@ -19,13 +19,13 @@ from flowlens.operators import reports
 from flowlens.operators.clean import clean_flows as clean_rows
 from flowlens.operators.clean import normalize_columns, select_existing, tag_split, union_splits
 from flowlens.operators.features import engineer_features
+from flowlens.operators.incidents import attack_incidents as incidents
 from flowlens.operators.quality import mark_quarantine, quality_gate
 from flowlens.operators.quality import quality_report as quality_rows
 from flowlens.schemas import CURATED_COLUMNS
 from flowlens.session import run_folder
 from flowlens.sources.lake import audit_lake, read_curated, write_curated
-from flowlens.sources.tables import (read_flow_table, read_flows_csv, read_labelled_flows,
-                                     require_paths, table_path)
+from flowlens.sources.tables import read_exports, read_labelled_flows, require_paths, table_path
 
 
 def curated_rows(train: DataFrame, test: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -56,11 +56,7 @@ def curate_flows_job(spark: SparkSession, train_path: str, test_path: str, lake_
     ``enforce_gate=False`` publishes without the gate (for audits and reloads of
     known-dirty exports).
     """
-    require_paths(spark, train_path, test_path)
-    if source_format == "csv":
-        train, test = read_flows_csv(spark, train_path), read_flows_csv(spark, test_path)
-    else:
-        train, test = read_flow_table(spark, train_path), read_flow_table(spark, test_path)
+    train, test = read_exports(spark, train_path, test_path, source_format)
     curated = curated_rows(train, test, load_time)
     if enforce_gate:  # read twice: by the gate and by the write
         curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,6 +128,19 @@ def curate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_curated(spark, lake).select(*CURATED_COLUMNS)
 
 
+def import_flow_csv_job(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> DataFrame:
+    """Import both exports from CSV into typed tables and return their rows, tagged with their split.
+
+    The tables are ``train_flows`` and ``test_flows`` of the data folder ``out_dir``, from which every
+    job and report can run. Columns are matched by header name; repeated rows stay.
+    """
+    for name, rows in zip(("train_flows", "test_flows"), read_exports(spark, train_path, test_path, "csv"), strict=True):
+        rows.write.parquet(table_path(out_dir, name))
+    train, test = read_labelled_flows(spark, out_dir)
+    rows = union_splits(tag_split(train, "train"), tag_split(test, "test"))
+    return rows.select("dataset_split", *train.columns)
+
+
 def audit_curated_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake (gate aside) and report files, bytes and rows per partition.
 
@@ -152,15 +161,15 @@ class QuarantineResult:
 
 
 def quarantine_and_curate_job(spark: SparkSession, train_path: str, test_path: str,
-                              lake_path: str, quarantine_path: str) -> QuarantineResult:
+                              lake_path: str, quarantine_path: str,
+                              source_format: str = "parquet") -> QuarantineResult:
     """Curate without stopping on bad rows.
 
     Rows breaking a rule (label not 0 or 1, negative duration, negative byte
     count; checked after filling) go to ``quarantine_path`` with their reasons;
     the rest are published to the lake exactly as the gated job would.
     """
-    require_paths(spark, train_path, test_path)
-    train, test = read_flow_table(spark, train_path), read_flow_table(spark, test_path)
+    train, test = read_exports(spark, train_path, test_path, source_format)
     marked = mark_quarantine(curated_rows(train, test)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_curated(marked.where(~F.col("quarantined")).select(*CURATED_COLUMNS), lake_path)
@@ -184,6 +193,11 @@ def quarantine_and_curate_flows(spark: SparkSession, data_dir: str) -> DataFrame
                          "label", "quarantined", "reasons")
 
 
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack flows of both exports, grouped into incidents per source address."""
+    return incidents(engineer_features(_cleaned(spark, data_dir)))
+
+
 def flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flow_counts(_curated(spark, data_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import live as ops
+from flowlens.operators.connections import connection_counts
 from flowlens.sources.tables import read_live_flows, read_sensors
 
 
@@ -31,3 +32,7 @@ def source_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_hosts(read_live_flows(spark, data_dir))
+
+
+def connection_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connection_counts(read_live_flows(spark, data_dir))

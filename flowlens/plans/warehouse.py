@@ -23,7 +23,7 @@ from flowlens.plans.etl import curate_flows_job, curated_rows
 from flowlens.schemas import DETECTOR_FEATURES, FEATURE_TABLE_NUMERIC
 from flowlens.session import run_folder
 from flowlens.sources.lake import read_curated, read_feature_table, write_feature_table
-from flowlens.sources.tables import read_flow_table, read_labelled_flows, require_paths, table_path
+from flowlens.sources.tables import read_exports, read_labelled_flows, require_paths, table_path
 from flowlens.sources.warehouse import (ensure_database, refresh_flow_table,
                                         refresh_summary_table, replace_table)
 
@@ -149,13 +149,12 @@ def feature_table_rows(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def build_feature_table_job(spark: SparkSession, train_path: str, test_path: str,
-                            out_path: str) -> DataFrame:
+                            out_path: str, source_format: str = "parquet") -> DataFrame:
     """Write the local feature table (replacing it) and return it as written.
 
     Row ids are assigned on the scans (no shuffle), then fixed by the write.
     """
-    require_paths(spark, train_path, test_path)
-    rows = feature_table_rows(read_flow_table(spark, train_path), read_flow_table(spark, test_path))
+    rows = feature_table_rows(*read_exports(spark, train_path, test_path, source_format))
     write_feature_table(rows, out_path)
     return read_feature_table(spark, out_path)
 

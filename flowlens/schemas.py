@@ -165,6 +165,16 @@ SIGNATURE_COLUMNS = [
     "sttl", "dttl", "sloss", "dloss", "sload", "dload", "rate",
 ]
 
+FLOW_VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("decided_at", T.TimestampType()),
+        T.StructField("decided_by", T.StringType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("attack_cat", T.StringType()),
+    ]
+)
+
 TRAINING_RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from flowlens.operators.clean import normalize_columns
-from flowlens.schemas import LABELLED_FLOW_SCHEMA, LIVE_FLOW_SCHEMA, SENSOR_SCHEMA
+from flowlens.schemas import FLOW_VERDICT_SCHEMA, LABELLED_FLOW_SCHEMA, LIVE_FLOW_SCHEMA, SENSOR_SCHEMA
 from flowlens.session import use_utc
 
 
@@ -75,6 +75,20 @@ def read_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conform(spark.read.parquet(table_path(data_dir, "sensors")), SENSOR_SCHEMA)
 
 
+def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysts' verdicts on live records."""
+    use_utc(spark)
+    return _conform(spark.read.parquet(table_path(data_dir, "flow_verdicts")), FLOW_VERDICT_SCHEMA)
+
+
+def read_exports(spark: SparkSession, train_path: str, test_path: str,
+                 source_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Both labelled flow exports, stored as ``parquet`` or ``csv``; fails when one is missing."""
+    require_paths(spark, train_path, test_path)
+    read = read_flows_csv if source_format == "csv" else read_flow_table
+    return read(spark, train_path), read(spark, test_path)
+
+
 def read_flows_csv(spark: SparkSession, path: str,
                    schema: T.StructType = LABELLED_FLOW_SCHEMA) -> DataFrame:
     """Read a header CSV flow export with declared column types.
@@ -83,11 +97,13 @@ def read_flows_csv(spark: SparkSession, path: str,
     bound by name, so files whose columns are reordered or partly missing still
     line up. Every field is read as text and parsed leniently: text that is not a
     number becomes NULL. Columns the schema does not declare are kept as text.
+    Quoted text may hold commas, line breaks and doubled quotes; an empty field is NULL.
+    As line breaks in text rule out cutting a file, a large export should have many files.
     """
     use_utc(spark)
     raw = normalize_columns(
         spark.read.option("header", True).option("inferSchema", False)
-        .option("mode", "PERMISSIVE").csv(path)
+        .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"').csv(path)
     )
     present = set(raw.columns)
     cols = []
@@ -95,7 +111,7 @@ def read_flows_csv(spark: SparkSession, path: str,
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif isinstance(field.dataType, T.StringType):
-            cols.append(F.col(field.name))
+            cols.append(F.nullif(F.col(field.name), F.lit("")).alias(field.name))
         elif isinstance(field.dataType, T.TimestampType):
             cols.append(F.expr(f"try_cast(`{field.name}` AS TIMESTAMP)").alias(field.name))
         elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
