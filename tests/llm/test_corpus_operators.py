@@ -84,6 +84,14 @@ def test_repeated_lines_stay_once(spark, no_docs):
     assert fuzzy_lines.without_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_a_changed_word_are_found(spark):
+    """Made-up lines of ten words, each once more with one word replaced, at every place."""
+    line = lambda k, other=None: " ".join("changed" if at == other else f"{chr(97 + k)}{chr(97 + at)}{'lmnopq'[at % 6] * 5}" for at in range(10))
+    rows = [(k, line(k)) for k in range(20)] + [(100 + k, line(k, k % 10)) for k in range(20)] + [(200, "quite another line of text with words of its own")]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(100, 120))
+
+
 def test_toxicity_separates_made_up_insults(spark, no_docs):
     rows = [(k, f"plain talk number{k} of the day" + (" you blorgon fool" if k % 4 == 0 else "")) for k in range(400)]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows] + [(999, None, None, None, None)], DOCS)
