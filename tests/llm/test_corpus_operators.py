@@ -112,6 +112,17 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sharding.balanced_shards(nodes.limit(0), shards=7).count() == 0
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    """A third of the rows in one group, the others in groups of 2 to 21."""
+    links = [0] * 2000 + [g for g in range(1, 350) for _ in range(2 + g % 20)]
+    nodes = spark.createDataFrame(list(enumerate(links)), "doc_id long, link long")
+    rows = sharding.balanced_shards(nodes, shards=20).toPandas()
+    sizes, spread = rows.groupby("shard").size(), rows.groupby("link")["shard"].nunique()
+    assert len(rows) == len(links) and sizes.max() - sizes.min() <= 1
+    assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in rows.groupby("shard"))
+    assert spread[0] == -(-2000 // sizes.max()) and (spread[1:] > 1).sum() < 20
+
+
 def test_warc_round_trip(spark, scratch_dir):
     rows = [(1, "http://a/\r\nb", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "a\r\n\r\nb" * 1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
