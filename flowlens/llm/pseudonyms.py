@@ -17,15 +17,23 @@ FEISTEL_ROUNDS = 8
 KEY_SETTING = "spark.flowlens.pseudonym.key"
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<![\w+])\+?\d{1,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+#: With country code; with area code in brackets; in groups of 3, 3 and 4 digits; with a leading 0 and separators.
+PHONE = (r"(?<![\w+])(?<!\d[.-])(?:\+\d(?:[ ./-]?\(?\d\)?){6,14}"
+         r"|(?:\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d(?:[ .-]?\d){4,8}"
+         r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+         r"|0\d{1,4}[ /-]\d(?:[ -]?\d){4,8}|0\d(?:\.\d{2}){4})(?![.-]?\d)")
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
-DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+#: Day, month and year, or month, day and year where only that is a date.
+DAY_DATE = r"(?<![\w-])(?<!\d[./])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![\w-]|[./]\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join([MAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD])
+ANY = "|".join([MAIL, ISO_DATE, DAY_DATE, PHONE, ADDRESS, SOCIAL, CARD])
 
 #: Dates are permuted within 400 years, which always have 189 x 773 days.
 FIRST_DAY, LAST_DAY, DAY_RANGES = "1800-01-01", "2199-12-31", (189, 773)
+#: Of these, 9 x 9833 are after the 12th of a month.
+LATE_DAY_RANGES = (9, 9833)
 
 
 def feistel(values: Column, ranges: Column, key: Column) -> Column:
@@ -63,6 +71,48 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(each, F.lit(0), total)
 
 
+def _moved(number: Column, ranges: tuple[int, int], key: Column) -> Column:
+    """Permute the numbers from 0 to below the product of ``ranges``."""
+    a, b = ranges
+    new = feistel(F.array(F.floor(number / b).cast("int"), F.pmod(number, F.lit(b)).cast("int")), F.array(F.lit(a), F.lit(b)), key)
+    return F.aggregate(new, F.lit(0), lambda high, low: high * b + low)
+
+
+def _day(date: Column, key: Column) -> Column:
+    """Permute all days from FIRST_DAY to LAST_DAY."""
+    first = F.lit(FIRST_DAY).cast("date")
+    return F.date_add(first, _moved(F.datediff(date, first), DAY_RANGES, key))
+
+
+def _late_day(date: Column, key: Column) -> Column:
+    """Permute the days after the 12th of a month, which month-first dates need to stay recognisable."""
+    first = F.lit(FIRST_DAY).cast("date")
+    months = (F.year(date) - int(FIRST_DAY[:4])) * 12 + F.month(date) - 1
+    before = lambda month: F.datediff(F.add_months(first, month), first) - month * 12
+    new = F.array(_moved(F.datediff(date, first) - (months + 1) * 12, LATE_DAY_RANGES, key))
+    days_a_month = LATE_DAY_RANGES[0] * LATE_DAY_RANGES[1] / 4800
+
+    def place(n: Column) -> Column:
+        near = F.floor(n / days_a_month).cast("int")
+        month = F.array_max(F.filter(F.sequence(F.greatest(near - 2, F.lit(0)), near + 2), lambda m: before(m) <= n))
+        return F.date_add(first, n + (month + 1) * 12)
+
+    return F.element_at(F.transform(new, place), 1)
+
+
+def _day_date(value: Column, key: Column) -> Column:
+    """The pseudonym of a DAY_DATE with its order, separators and leading zeros; NULL if there is no such day."""
+    part = lambda k: F.element_at(F.split(value, "[./-]"), k)
+    date = lambda day, month: F.try_to_date(F.concat_ws("-", part(3), F.lpad(part(month), 2, "0"), F.lpad(part(day), 2, "0")), "yyyy-MM-dd")
+    sign = F.regexp_extract(value, "[./-]", 0)
+    filled = F.regexp_like(value, F.lit(r"^\d\d.\d\d."))
+    known = lambda found: found.between(FIRST_DAY, LAST_DAY)
+    written = lambda new, full, short: F.replace(
+        F.call_function("date_format", new, F.when(filled, full).otherwise(short)), F.lit("-"), sign)
+    return (F.when(known(date(1, 2)), written(_day(date(1, 2), key), "dd-MM-yyyy", "d-M-yyyy"))
+            .when(known(date(2, 1)), written(_late_day(date(2, 1), key), "MM-dd-yyyy", "M-d-yyyy")))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value; a value that isn't valid in its format stays."""
     keyed = lambda kind: F.lit(f"{key}|{kind}")
@@ -73,12 +123,10 @@ def pseudonym(value: Column, key: str) -> Column:
     card = F.concat(F.substring(payload, F.lit(1), F.length(value) - 1), F.pmod(-_luhn_sum(body, 0), F.lit(10)).cast("string"))
     octets = F.split(value, r"\.").cast("array<int>")
     address = F.array_join(feistel(octets, F.array(*[F.lit(256)] * 4), keyed("address")).cast("array<string>"), ".")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    a, b = DAY_RANGES
-    moved = feistel(F.array(F.floor(day / b).cast("int"), F.pmod(day, F.lit(b)).cast("int")), F.array(F.lit(a), F.lit(b)), keyed("date"))
-    date = F.date_add(F.lit(FIRST_DAY).cast("date"), F.element_at(moved, 1) * b + F.element_at(moved, 2)).cast("string")
+    day = F.try_to_date(value, "yyyy-MM-dd")
     return (F.when(F.contains(value, F.lit("@")), _characters(value, F.instr(value, "@") - 1, keyed("mail")))
-            .when(whole(DATE), F.when(F.try_to_date(value, "yyyy-MM-dd").between(FIRST_DAY, LAST_DAY), date).otherwise(value))
+            .when(whole(ISO_DATE), F.when(day.between(FIRST_DAY, LAST_DAY), _day(day, keyed("date")).cast("string")).otherwise(value))
+            .when(whole(DAY_DATE), F.coalesce(_day_date(value, keyed("date")), value))
             .when(whole(ADDRESS), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(value))
             .when(whole(SOCIAL) | whole(PHONE), _characters(value, F.length(value), keyed("number")))
             .when(_luhn_sum(digits, 1) % 10 == 0, card).otherwise(value))

@@ -167,3 +167,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     shape = lambda t: re.sub(r"\d+", "9", re.sub(r"[a-z]", "a", t))
     assert found[0] == found[1] and found[0][1] == 5 and found[2:] == [(None, 0), ("nothing 12 here", 0)]
     assert shape(found[0][0]) == shape(text) and found[0][0].endswith("; not 1999-13-01 or 4111111111111112")
+
+
+def test_phone_and_date_forms(spark):
+    """Made-up numbers and dates; those in the last row are neither."""
+    phones = ["(212) 555-0100", "212-555-0100", "+1 212 555 0100", "+44 20 7946 0958", "+4930123456", "030 1234567", "1 (212) 555-0100"]
+    dates = ["31.12.1999", "12/31/1999", "1/31/2001", "3.4.2001", "29-02-2024"]
+    others = ["31.02.1999", "13/32/1999", "0.12345678", "1.2.3", "12-34", "4111111111111112"]
+    rows = [(k, f"see {v}, please") for k, v in enumerate(phones + dates + others)]
+    found = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    assert [n for _, n in found] == [1] * len(phones + dates) + [0] * len(others)
+    assert all(re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old) for (new, _), (_, old) in zip(found, rows[:len(phones)]))
+    days = spark.sql("select explode(sequence(date'1999-12-13', date'2000-03-31')) as day").where("day(day) > 12").select(F.date_format("day", "MM/dd/yyyy").alias("text"))
+    new = [r["new"] for r in days.select(pseudonyms.pseudonym(F.col("text"), "k").alias("new")).collect()]
+    assert len(set(new)) == len(new) and all(re.fullmatch(r"(0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}", x) for x in new)
