@@ -10,8 +10,9 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_LETTERS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 64, 256, dtype=np.uint64)
-_LETTERS[65:91] = _LETTERS[97:123]  # A-Z count as a-z
+CASED_LETTERS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 64, 256, dtype=np.uint64)
+LETTERS = CASED_LETTERS.copy()
+LETTERS[65:91] = LETTERS[97:123]  # A-Z count as a-z
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -61,13 +62,13 @@ def blocks(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Iterato
         at = end
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray,
-                prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, prefixes: tuple[int, ...] = (),
+                letters: np.ndarray = LETTERS) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Hashes of all words, where each text's words start, and hashes of their first bytes.
 
     ``is_word`` says for each byte value whether it belongs to words. For each length in
     ``prefixes``, the third result holds the hash of the words' first so many bytes,
-    which is 0 for words that aren't longer.
+    which is 0 for words that aren't longer. With ``letters=CASED_LETTERS``, case counts.
     """
     found, starts_at = [], []
     begun = [[] for _ in prefixes]
@@ -84,7 +85,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray,
         a, b = np.flatnonzero(first), np.flatnonzero(last) + 1
         power, inverse = _powers_up_to(len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_LETTERS[part] * power[:len(part)], out=sums[1:])
+        np.cumsum(letters[part] * power[:len(part)], out=sums[1:])
         found.append(mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)))
         for k, n in enumerate(prefixes):
             cut = np.minimum(a + n, len(part))
@@ -104,3 +105,13 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * np.uint64(_BASE) + words[k:len(words) - size + 1 + k]
     return mix(total + np.uint64(size)).view(np.int64)
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each run of ``size`` words, at a cost that doesn't grow with ``size``."""
+    if len(words) < size:
+        return np.zeros(0, np.int64)
+    power, inverse = _powers_up_to(len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * power[:len(words)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverse[:len(words) - size + 1]).view(np.int64)
