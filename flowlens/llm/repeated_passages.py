@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.tables import read_table, saved
-from flowlens.llm.words import CASED_LETTERS, run_hashes, text_bytes, word_hashes
+from flowlens.llm.words import CASED_LETTERS, mix, run_hashes, text_bytes, word_hashes
 
 WINDOW_WORDS = 35
 #: Every number below PERIOD is the difference of two of these, modulo PERIOD.
@@ -43,11 +43,25 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _rows(part: pa.RecordBatch, starts: np.ndarray, chosen: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row per chosen word number: its document, its place there and the hash of the run it begins."""
-    row = np.searchsorted(starts, chosen, "right") - 1
+    """One row per chosen word number: its document, its place there and the hash of the run it begins.
+
+    Runs that occur several times among these texts are known to be ``repeated``. One of them asks for
+    others elsewhere by its hash; the rest get numbers of their own, so that no run, however common, fills a task.
+    """
     ids = part.column(0).to_numpy(zero_copy_only=False)
+    row = np.searchsorted(starts, chosen, "right") - 1
+    once = np.zeros(len(ids), bool)
+    once[np.unique(ids, return_index=True)[1]] = True  # repeated rows are one document
+    chosen, row = chosen[once[row]], row[once[row]]
+    run = hashes[chosen]
+    _, first, group, times = np.unique(run, return_index=True, return_inverse=True, return_counts=True)
+    repeated = times[group] > 1
+    doc, at = ids[row], chosen - starts[row]
+    rest = repeated.copy()
+    rest[first] = False
+    own = mix(doc.astype(np.int64).view(np.uint64) + mix(at.astype(np.uint64))).view(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[row]), pa.array((chosen - starts[row]).astype(np.int32)), pa.array(hashes[chosen])], ["doc", "at", "run"])
+        [pa.array(doc), pa.array(at.astype(np.int32)), pa.array(np.where(rest, own, run)), pa.array(repeated)], ["doc", "at", "run", "repeated"])
 
 
 def _begins(starts: np.ndarray, size: int) -> np.ndarray:
@@ -112,8 +126,8 @@ def _repeated(runs: DataFrame, name: str) -> DataFrame:
     """Per document, the places (array ``name``) of runs that occur at more than one place."""
     same = Window.partitionBy("run")
     place = F.xxhash64("doc", "at")
-    several = runs.select("doc", "at", F.min(place).over(same).alias("low"), F.max(place).over(same).alias("high"))
-    return several.where("low <> high").groupBy("doc").agg(F.collect_list("at").alias(name))
+    several = runs.select("doc", "at", "repeated", F.min(place).over(same).alias("low"), F.max(place).over(same).alias("high"))
+    return several.where("repeated or low <> high").groupBy("doc").agg(F.collect_list("at").alias(name))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,7 +147,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).withColumn(
         "doc", F.coalesce("doc_id", F.xxhash64("text")))
     texts = rows.select("doc", "text")
-    kind = "doc long, at int, run long"
+    kind = "doc long, at int, run long, repeated boolean"
     anchors = saved(_repeated(texts.mapInArrow(_anchors(window), kind), "anchors"), "anchors")
     windows = texts.join(anchors, "doc").select("doc", "text", "anchors").mapInArrow(_around(window), kind)
     found = saved(_repeated(windows, "found"), "passages")
