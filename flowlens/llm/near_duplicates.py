@@ -27,7 +27,7 @@ COMMON_SHARE = 0.5
 #: How far an estimate may lie below the threshold before a pair is dropped unconfirmed: 5 deviations.
 ESTIMATE_SLACK = 0.27
 #: Central documents of each inverted list with which all of the list is compared at first.
-PIVOTS = 8
+PIVOTS = 4
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -135,8 +135,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that are NULL or hold no words have an empty set and no links. Ids identify documents;
     repeated rows stay, with equal results. A row without an id is kept, without a component.
 
-    Equal sets are merged first. Each inverted list is then compared with a few pivots of its
-    own, which links large groups of copies with as many pairs as they have members. Where a list
+    Equal sets are merged first. Each document is then compared with the pivot that shares
+    most of its lists, and only if that is no link, with the other pivots. This links large groups of copies
+    with about as many pairs as they have members. Where a list
     still holds several components, an exact prefix filter on the full sets finds all further pairs
     that could join two of them, so no such link is missed.
     """
@@ -153,9 +154,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     central = F.max(F.struct("common", "doc_id")).getField("doc_id")
     pivots = lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(central.alias("pivot"))
-    first = saved(lists.join(pivots.select("value", "pivot"), "value").where("doc_id <> pivot")
-                  .select(*_ordered("doc_id", "pivot")).distinct(), "pairs")
-    links = saved(_links(first, reps, sets), "links")
+    met = saved(lists.join(pivots.select("value", "pivot"), "value").where("doc_id <> pivot")
+                .groupBy("doc_id", "pivot").agg(F.count(F.lit(1)).alias("shared")), "met")
+    closest = met.groupBy("doc_id").agg(F.max(F.struct("shared", "pivot")).getField("pivot").alias("pivot"))
+    pairs = saved(closest.select(*_ordered("doc_id", "pivot")).distinct(), "pairs")
+    links = saved(_links(pairs, reps, sets), "links")
+    linked = links.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    others = met.join(linked, "doc_id", "left_anti").select(*_ordered("doc_id", "pivot")).distinct().join(pairs, ["src", "dst"], "left_anti")
+    first = saved(pairs.union(others), "pairs")
+    links = links.union(saved(_links(others, reps, sets), "links"))
     grouped = components(links)
 
     placed = lists.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
