@@ -77,12 +77,15 @@ def _chunk_starts(batches: Iterator[pa.RecordBatch], size: int, overlap: int) ->
 
 
 def _boundaries(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
-    """Where pre-tokens begin in the overlaps on the left and on the right of each chunk."""
+    """Where pre-tokens begin in the overlaps on the left and on the right of each chunk.
+
+    After white space there is no cut, as white space is split differently at the end of a text.
+    """
     split = regex.compile(SPLIT_PATTERN)
     for batch in batches:
         left, right = [], []
         for k, begin, part in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-            starts = np.array([begin + m.start() for m in split.finditer(part)], np.int64)
+            starts = np.array([begin + m.start() for m in split.finditer(part) if not part[max(0, m.start() - 1):m.start()].isspace()], np.int64)
             starts = starts[starts < begin + len(part) - LOOKAHEAD]
             left.append(starts[starts < k * size + overlap])
             right.append(starts[starts >= (k + 1) * size - overlap])

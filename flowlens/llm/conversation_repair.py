@@ -14,6 +14,7 @@ cheapest chain of stretches is the cheapest repair of the whole.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from flowlens.llm.turns import joined_digests, numbered
 
 RECODE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 SEARCHED_TURNS = 2_000
+#: Codes are tiny, but searching takes time: turns that one task searches.
+TASK_TURNS = 20_000
 #: Last turn so far: none, system, user, assistant. Users follow all but users.
 NONE, SYSTEM, USER, ASSISTANT = range(4)
 FOLLOWS = (USER, USER, ASSISTANT, USER)
@@ -213,7 +216,8 @@ def repaired(turns: DataFrame) -> Repair:
     code = F.concat(F.when(F.col("fault") == "truncated", F.upper("letter")).otherwise(F.col("letter")),
                     F.when(F.col("fault").isin("blank", "duplicate"), "-").otherwise(" "))
     in_order = F.array_sort(F.collect_list(F.struct("place", code.alias("code"))))
-    stretches = judged.groupBy("conv_id", F.floor((F.col("place") - 1) / SEARCHED_TURNS).alias("stretch")).agg(
+    tasks = math.ceil(judged.count() / TASK_TURNS) or 1
+    stretches = judged.repartition(tasks, "conv_id").groupBy("conv_id", F.floor((F.col("place") - 1) / SEARCHED_TURNS).alias("stretch")).agg(
         F.array_join(F.transform(in_order, lambda x: x["code"]), "").alias("codes"))
     is_last = F.lead("stretch").over(Window.partitionBy("conv_id").orderBy("stretch")).isNull()
     routes = stretches.withColumn("is_last", is_last).mapInArrow(

@@ -181,3 +181,34 @@ def test_phone_and_date_forms(spark):
     days = spark.sql("select explode(sequence(date'1999-12-13', date'2000-03-31')) as day").where("day(day) > 12").select(F.date_format("day", "MM/dd/yyyy").alias("text"))
     new = [r["new"] for r in days.select(pseudonyms.pseudonym(F.col("text"), "k").alias("new")).collect()]
     assert len(set(new)) == len(new) and all(re.fullmatch(r"(0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}", x) for x in new)
+
+
+def test_bpe_seams_at_every_offset_from_blank_lines(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
+    words = ["one", " two", "\n\n", "three", "  ", "4", "\n \n", "five's", "!?"]
+    texts = [(shift, "x" * shift + "".join(words[(k * 7 + k // 5) % len(words)] for k in range(150))) for shift in range(40)]
+    given = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = {r["doc_id"]: list(r["ids"]) for r in byte_bpe.encode(given, path).collect()}
+    cut = {r["doc_id"]: list(r["ids"]) for r in byte_bpe.encode(given, path, chunk_chars=64, overlap_chars=24).collect()}
+    assert cut == whole
+
+
+def test_near_duplicates_match_brute_force(spark):
+    """Made up: random near copies of a few texts, in chains and large groups."""
+    rng = np.random.default_rng(9)
+    texts, bases = [], [[f"{b}w{k}" for k in range(60)] for b in range(4)]
+    for doc in range(160):
+        words = list(bases[doc % 4]) if doc % 5 or not texts else texts[-1].split()
+        for _ in range(rng.integers(0, 4)):
+            words[rng.integers(len(words))] = f"new{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(given).collect()} == dict(enumerate(component))
