@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.features import trimmed
@@ -13,15 +13,19 @@ GAP_SECONDS = 3600
 MISSING = "unknown"
 
 
+def start_hour(time: str) -> Column:
+    """Hours from 1970 to ``time``."""
+    return F.floor(F.unix_micros(time) / (GAP_SECONDS * 1_000_000))
+
+
 def _attacks(flows: DataFrame) -> DataFrame:
-    hour = F.floor(F.unix_micros("stime") / (GAP_SECONDS * 1_000_000))
     return flows.where(F.col("label") == 1).select(
-        trimmed(F.col("srcip")).alias("srcip"), hour.alias("hour"), trimmed(F.col("dstip")).alias("dstip"), "stime",
+        trimmed(F.col("srcip")).alias("srcip"), start_hour("stime").alias("hour"), trimmed(F.col("dstip")).alias("dstip"), "stime",
         "sbytes", "dbytes", "attack_type").where(F.col("srcip") != MISSING)
 
 
-def _incident_hours(attacks: DataFrame) -> DataFrame:
-    """For each source and hour with attacks, when the incident began that they belong to."""
+def incident_hours(attacks: DataFrame) -> DataFrame:
+    """For each source and hour with flows in ``attacks``, when the incident began that they belong to."""
     hours = attacks.groupBy("srcip", "hour").agg(F.min("stime").alias("first"), F.max("stime").alias("last"))
     in_order = Window.partitionBy("srcip").orderBy("hour")
     waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
@@ -41,7 +45,7 @@ def attack_incidents(flows: DataFrame) -> DataFrame:
     per_target = attacks.groupBy("srcip", "hour", "dstip").agg(
         F.min("stime").alias("first"), F.max("stime").alias("last"), F.count(F.lit(1)).alias("flows"),
         F.sum("bytes").alias("bytes"), F.collect_set("attack_type").alias("types"))
-    started = _incident_hours(attacks)
+    started = incident_hours(attacks)
 
     return per_target.join(started, ["srcip", "hour"]).groupBy("srcip", "started_at").agg(
         F.max("last").alias("ended_at"), F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes"),
@@ -58,7 +62,7 @@ def attack_sequences(flows: DataFrame) -> DataFrame:
     """
     attacks = _attacks(flows)
     incident = ["srcip", "started_at"]
-    placed = attacks.join(_incident_hours(attacks), ["srcip", "hour"]).select(*incident, "attack_type", "stime").distinct()
+    placed = attacks.join(incident_hours(attacks), ["srcip", "hour"]).select(*incident, "attack_type", "stime").distinct()
     types = written(placed.groupBy(*incident, "attack_type").agg(F.min("stime").alias("first"), F.max("stime").alias("last")), "types")
     opened = types.groupBy(*incident).agg(F.collect_list(F.struct(F.col("attack_type").alias("first_type"), "first")).alias("openings"))
     pairs = placed.join(opened, incident).select(*incident, "stime", F.col("attack_type").alias("second_type"), F.explode("openings").alias("opening")).where(

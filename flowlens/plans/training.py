@@ -6,8 +6,8 @@ training-part statistics, fits a class-balanced L2 logistic regression, scores
 the hold-out, saves model and scaler under the run id and appends a run record.
 Only counts, statistics and coefficients reach the Spark driver.
 
-Rows whose label is neither 0 nor 1 take part in the split (as their own class)
-but not in fitting or scoring, as a binary detector has no class for them.
+Rows whose label is neither 0 nor 1 are a class of their own in the split and count
+as normal traffic from there on.
 """
 
 from __future__ import annotations
@@ -222,13 +222,17 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "precision double, recall double, f1 double, auc double")
 
 
-def score_live(spark: SparkSession, live: DataFrame, model_dir: str) -> DataFrame:
-    """Score each live record once (its earliest delivery) with a saved detector."""
+def score_live(spark: SparkSession, live: DataFrame, model_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score each live record once (its earliest delivery) with a saved detector.
+
+    ``keep`` names further columns of ``live``, other than features, to return as they are.
+    """
     model, scaler = load_detector(spark, model_dir)
-    records = first_delivery(live, ["sensor_id", "stime", *DETECTOR_FEATURES])
-    rows = sanitize_features(records, DETECTOR_FEATURES, keep=["record_id", "sensor_id", "stime"])
-    scaled = standardize(rows, scaler, keep=["record_id", "sensor_id", "stime"])
-    return scaled.select("record_id", "sensor_id", "stime",
+    kept = ["record_id", "sensor_id", "stime", *keep]
+    records = first_delivery(live, [*kept, *DETECTOR_FEATURES])
+    rows = sanitize_features(records, DETECTOR_FEATURES, keep=kept)
+    scaled = standardize(rows, scaler, keep=kept)
+    return scaled.select(*kept,
                          model.probability().alias("probability"),
                          model.prediction().alias("prediction"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.features import finite_or_zero
 from flowlens.operators import reports
-from flowlens.operators.clean import add_row_id, cast_numbers, union_by_name
+from flowlens.operators.clean import add_row_id, cast_numbers, filter_flows, union_by_name
 from flowlens.operators.quality import require_rows
 from flowlens.operators.warehouse import conform_to_warehouse as conform_rows
 from flowlens.operators.warehouse import summary_rows
@@ -110,7 +110,7 @@ def attacks_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = warehouse_rows(spark, data_dir).where(F.col("dataset_split") == "train")
+    rows = filter_flows(warehouse_rows(spark, data_dir), dataset_split="train")
     return reports.class_balance(rows)
 
 
@@ -121,7 +121,7 @@ def top_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_rows_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count train-split warehouse rows; fail when there are none."""
     train_rows = require_rows(
-        warehouse_rows(spark, data_dir).where(F.col("dataset_split") == "train"),
+        filter_flows(warehouse_rows(spark, data_dir), dataset_split="train"),
         "train-split warehouse rows")
     return spark.createDataFrame([(train_rows, True)], "train_rows bigint, ready boolean")
 
@@ -136,16 +136,18 @@ def constant_feature_report(rows: DataFrame, features=DETECTOR_FEATURES) -> Data
 
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = warehouse_rows(spark, data_dir).where(F.col("dataset_split") == "train")
+    rows = filter_flows(warehouse_rows(spark, data_dir), dataset_split="train")
     return constant_feature_report(rows)
 
 
 def feature_table_rows(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both exports unioned by name, ten numeric features as double, label as int,
-    NULL and NaN as 0, attack_cat kept, and a unique row id."""
-    merged = union_by_name([train, test])
-    cast = cast_numbers(merged, FEATURE_TABLE_NUMERIC, ["label"], keep=["attack_cat"])
-    return add_row_id(cast)
+    NULL and NaN as 0, attack_cat kept, and a unique row id.
+
+    Each export is cast by itself, as one may hold text where the other holds numbers.
+    """
+    cast = [cast_numbers(rows, FEATURE_TABLE_NUMERIC, ["label"], keep=["attack_cat"]) for rows in (train, test)]
+    return add_row_id(union_by_name(cast))
 
 
 def build_feature_table_job(spark: SparkSession, train_path: str, test_path: str,
