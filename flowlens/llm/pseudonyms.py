@@ -8,6 +8,8 @@ documents, different values different ones, and only the key's holder can link t
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ANY = "|".join([MAIL, ISO_DATE, DAY_DATE, PHONE, ADDRESS, SOCIAL, CARD])
 
+#: Numbers with one digit more keep their first, so that they link with and without the country code 1.
+NATIONAL_DIGITS = 10
+
 #: Dates are permuted within 400 years, which always have 189 x 773 days.
 FIRST_DAY, LAST_DAY, DAY_RANGES = "1800-01-01", "2199-12-31", (189, 773)
 #: Of these, 9 x 9833 are after the 12th of a month.
@@ -64,6 +69,16 @@ def _characters(value: Column, fixed: Column, key: Column) -> Column:
                                    lambda c, new: F.when(free(c, new["k"]), F.char(first(c) + new["x"])).otherwise(c)), "")
 
 
+def _permuted_digits(digits: Column, key: Column) -> Column:
+    values = F.transform(F.split(digits, ""), lambda c: F.ascii(c) - 48)
+    return F.array_join(feistel(values, F.transform(values, lambda _: F.lit(10)), key).cast("array<string>"), "")
+
+
+def _written_like(value: Column, digits: Column) -> Column:
+    """``value`` with ``digits`` in place of its own."""
+    return F.array_join(F.zip_with(F.split(value, r"\d", -1), F.split(digits, ""), lambda sign, digit: F.concat(sign, F.coalesce(digit, F.lit("")))), "")
+
+
 def _luhn_sum(digits: Column, doubled: int) -> Column:
     """Sum of digits from the right, each second one doubled, the first of these at place ``doubled``."""
     total = lambda a, x: a + x
@@ -114,13 +129,18 @@ def _day_date(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value; a value that isn't valid in its format stays."""
+    """The pseudonym of one value; a value that isn't valid in its format stays.
+
+    Only a number's digits count, so it has one pseudonym whatever stands between them.
+    """
     keyed = lambda kind: F.lit(f"{key}|{kind}")
     whole = lambda pattern: F.regexp_like(value, F.lit(f"^(?:{pattern})$"))
     digits = F.regexp_replace(value, r"\D", "")
-    payload = _characters(value, F.length(value) - 1, keyed("card"))
-    body = F.substring(F.regexp_replace(payload, r"\D", ""), F.lit(1), F.length(digits) - 1)
-    card = F.concat(F.substring(payload, F.lit(1), F.length(value) - 1), F.pmod(-_luhn_sum(body, 0), F.lit(10)).cast("string"))
+    body = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), keyed("card"))
+    # The checksum needs the new digits three times; a one-element array computes them once.
+    card = F.transform(F.array(body), lambda new: F.concat(new, F.pmod(-_luhn_sum(new, 0), F.lit(10)).cast("string")))[0]
+    fixed = F.when(F.length(digits) == NATIONAL_DIGITS + 1, 1).otherwise(0)
+    number = F.concat(F.substring(digits, F.lit(1), fixed), _permuted_digits(F.substring(digits, fixed + 1, F.length(digits)), keyed("number")))
     octets = F.split(value, r"\.").cast("array<int>")
     address = F.array_join(feistel(octets, F.array(*[F.lit(256)] * 4), keyed("address")).cast("array<string>"), ".")
     day = F.try_to_date(value, "yyyy-MM-dd")
@@ -128,8 +148,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole(ISO_DATE), F.when(day.between(FIRST_DAY, LAST_DAY), _day(day, keyed("date")).cast("string")).otherwise(value))
             .when(whole(DAY_DATE), F.coalesce(_day_date(value, keyed("date")), value))
             .when(whole(ADDRESS), F.when(F.forall(octets, lambda x: x < 256), address).otherwise(value))
-            .when(whole(SOCIAL) | whole(PHONE), _characters(value, F.length(value), keyed("number")))
-            .when(_luhn_sum(digits, 1) % 10 == 0, card).otherwise(value))
+            .when(whole(SOCIAL) | whole(PHONE), _written_like(value, number))
+            .when(_luhn_sum(digits, 1) % 10 == 0, _written_like(value, card)).otherwise(value))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
@@ -137,22 +157,24 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
     Cards must pass their checksum and get a new valid one; dates and network addresses must
     exist. Mail addresses keep their domain. All else, NULL and empty texts too, stays as it is.
+    An own column ``n_replaced`` is replaced.
     """
+    old, new = (f"{name}_{'_'.join(docs.columns)}" for name in ("old", "new"))  # no column has such a name
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    values = docs.withColumn("found_values", F.when(F.regexp_like("text", F.lit(r"[\d@]")), found))
-    values = values.withColumn("new_values", F.transform("found_values", lambda v: pseudonym(v, key)))
-    joined = F.zip_with(F.split("text", ANY, -1), "new_values", lambda rest, new: F.concat(rest, F.coalesce(new, F.lit(""))))
-    changed = F.aggregate(F.zip_with("found_values", "new_values", lambda a, b: (a != b).cast("int")), F.lit(0), lambda a, x: a + x)
+    values = docs.withColumn(old, F.when(F.regexp_like("text", F.lit(r"[\d@]")), found))
+    values = values.withColumn(new, F.transform(old, lambda v: pseudonym(v, key)))
+    joined = F.zip_with(F.split("text", ANY, -1), new, lambda rest, name: F.concat(rest, F.coalesce(name, F.lit(""))))
+    changed = F.aggregate(F.zip_with(old, new, lambda a, b: (a != b).cast("int")), F.lit(0), lambda a, x: a + x)
     return values.withColumns({
-        "text": F.when(F.size("found_values") > 0, F.array_join(joined, "")).otherwise(F.col("text")),
+        "text": F.when(F.size(old) > 0, F.array_join(joined, "")).otherwise(F.col("text")),
         "n_replaced": F.coalesce(changed, F.lit(0)),
-    }).drop("found_values", "new_values")
+    }).drop(old, new)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms, under the key in the setting KEY_SETTING.
 
-    Without the setting, the key is the application's id, and pseudonyms link within its run only.
+    Without the setting, the key is drawn at random, and pseudonyms link within this result only.
     """
-    key = spark.conf.get(KEY_SETTING, spark.sparkContext.applicationId)
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymised(read_table(spark, data_dir, "documents"), key)

@@ -183,6 +183,25 @@ def test_phone_and_date_forms(spark):
     assert len(set(new)) == len(new) and all(re.fullmatch(r"(0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}", x) for x in new)
 
 
+def test_numbers_link_across_notations(spark):
+    """Made-up numbers: equal ones in several notations, and many different ones."""
+    same = [["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"], ["+1 (212) 555-0100", "212-555-0100", "(212) 555 0100", "+12125550100"]]
+    many = [f"+{n:011d}" for n in range(19_999_999_900, 20_000_000_100)]
+    rows = [(k, v, "own") for k, v in enumerate([v for group in same for v in group] + many)]
+    got = [r["text"] for r in pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string, found_values string"), "k").orderBy("doc_id").collect()]
+    digits = [re.sub(r"\D", "", v) for v in got]
+    assert len(set(digits[:3])) == 1 and len({d[-10:] for d in digits[3:7]}) == 1 and digits[3][0] == digits[6][0] == "1"
+    assert all(re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old) and new != old for new, (_, old, _) in zip(got, rows))
+    checked = [int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(digits[0]))]
+    assert sum(checked) % 10 == 0 and len(set(got[7:])) == len(many)
+
+
+def test_pseudonyms_of_an_empty_table_keep_own_columns(spark):
+    empty = spark.createDataFrame([], "text string, found_values string, new_values int")
+    found = pseudonyms.pseudonymised(empty, "k")
+    assert found.columns == ["text", "found_values", "new_values", "n_replaced"] and found.count() == 0
+
+
 def test_bpe_seams_at_every_offset_from_blank_lines(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
     words = ["one", " two", "\n\n", "three", "  ", "4", "\n \n", "five's", "!?"]
