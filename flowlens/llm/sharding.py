@@ -70,7 +70,7 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
             used[r["shard"]] += r["count"]
         waiting = saved(waiting.join(fits, "link", "left_anti"), "waiting")
 
-    rest = waiting.union(placed.where("n is null")).withColumn("_group", F.when(F.col("n").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("link")))
+    rest = waiting.unionByName(placed.where("n is null")).withColumn("_group", F.when(F.col("n").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("link")))
     rest = _fill(hash_rank(rest, ["_group"], seed=4, total_rows=total), quotas, used)
     return reduce(DataFrame.union, done, result(rest))
 

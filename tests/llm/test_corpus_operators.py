@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -112,6 +113,14 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sharding.balanced_shards(nodes.limit(0), shards=7).count() == 0
 
 
+def test_shards_keep_sizes_and_checksums_of_each_document(spark, scratch_dir):
+    texts = {k: None if k % 7 == 0 else f"text number {k // 2 if k < 40 else k} é" for k in range(100)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = sharding.sharded_documents(spark, str(scratch_dir)).select("doc_id", "size", "text_crc32").collect()
+    raw = {k: (text or "").encode() for k, text in texts.items()}
+    assert sorted(map(tuple, found)) == [(k, len(x) + 16, zlib.crc32(x)) for k, x in raw.items()]
+
+
 def test_small_groups_stay_whole_beside_a_large_one(spark):
     """A third of the rows in one group, the others in groups of 2 to 21."""
     links = [0] * 2000 + [g for g in range(1, 350) for _ in range(2 + g % 20)]
