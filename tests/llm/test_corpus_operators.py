@@ -93,6 +93,16 @@ def test_lines_with_a_changed_word_are_found(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(100, 120))
 
 
+def test_lines_that_agree_only_in_the_middle_are_found(spark):
+    """Made-up lines of 40 words, each once more with words replaced in the first and last ten."""
+    word = lambda k, at: f"{chr(97 + k)}{chr(97 + at % 26)}{chr(97 + at // 26)}{'lmnopq'[at % 6] * 4}"
+    line = lambda k, others=(): " ".join("other" if at in others else word(k, at) for at in range(40))
+    rows = [(k, line(k)) for k in range(20)] + [(100 + k, line(k, (0, 3, 9, 30, 36, 39))) for k in range(20)]
+    rows += [(50, "one of the short lines"), (150, "one of the short lines s"), (151, "one of the short lined")]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == [*range(100, 120), 150, 151]
+
+
 def test_toxicity_separates_made_up_insults(spark, no_docs):
     rows = [(k, f"plain talk number{k} of the day" + (" you blorgon fool" if k % 4 == 0 else "")) for k in range(400)]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows] + [(999, None, None, None, None)], DOCS)
