@@ -31,6 +31,8 @@ BLOCK = 64
 FIRST_BLOCKS = 6
 THRESHOLD = 0.3
 BEGINNINGS = (3, 4, 5)
+#: Texts whose words are hashed at once, which bounds a task's memory.
+TEXTS_AT_ONCE = 256
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -38,10 +40,11 @@ IS_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 def _terms(column: pa.Array) -> Iterator[np.ndarray]:
     """Hashes of each text's words and word beginnings."""
-    words, starts, begun = word_hashes(*text_bytes(column), IS_LETTER, BEGINNINGS)
-    for a, b in zip(starts[:-1], starts[1:], strict=True):
-        terms = np.concatenate([words[a:b], *(x[a:b] for x in begun)]).view(np.int64)
-        yield terms[terms != 0]
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        words, starts, begun = word_hashes(*text_bytes(column.slice(at, TEXTS_AT_ONCE)), IS_LETTER, BEGINNINGS)
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            terms = np.concatenate([words[a:b], *(x[a:b] for x in begun)]).view(np.int64)
+            yield terms[terms != 0]
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
