@@ -9,6 +9,8 @@ busy, is counted in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from flowlens.operators.live import first_delivery
 #: A record is compared with itself and the records before it, so many in all.
 WINDOW_RECORDS = 100
 STRETCH_RECORDS = 50_000
+#: Stretches that one task counts on average. Each of its seven sorts holds all of them.
+TASK_STRETCHES = 4
 
 #: What the records of a window must agree in, by feature.
 AGREE_IN = {
@@ -31,9 +35,9 @@ AGREE_IN = {
 }
 
 
-def in_sensor_order(records: DataFrame) -> DataFrame:
+def in_sensor_order(records: DataFrame, tasks: int) -> DataFrame:
     """Add ``position``, counted from 0 per sensor_id in the order of ``at`` (microseconds), then record_id."""
-    timed = records.withColumn("_minute", F.floor(F.col("at") / 60_000_000))
+    timed = records.withColumn("_minute", F.floor(F.col("at") / 60_000_000)).repartition(tasks, "sensor_id", "_minute")
     before = Window.partitionBy("sensor_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = timed.groupBy("sensor_id", "_minute").agg(F.count(F.lit(1)).alias("_n")).select(
         F.col("sensor_id").alias("_sensor"), F.col("_minute").alias("_m"),
@@ -50,15 +54,17 @@ def connection_counts(live: DataFrame, stretch: int = STRETCH_RECORDS) -> DataFr
     Uses each record's earliest delivery. Records without a sensor count as one sensor, records
     without ``ltime`` are ordered by ``stime``, and missing values agree with each other.
     """
-    deliveries = first_delivery(live, ["sensor_id", "stime", "ltime", "srcip", "dstip", "sport", "dsport", "service"])
+    least = int(live.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(live.count() / (stretch * TASK_STRETCHES)))  # a task's memory doesn't grow with the feed
+    deliveries = first_delivery(live.repartition(tasks, "record_id"), ["sensor_id", "stime", "ltime", "srcip", "dstip", "sport", "dsport", "service"])
     placed = in_sensor_order(deliveries.select(
         "record_id", normalized_sensor(F.col("sensor_id")).alias("sensor_id"),
         F.unix_micros(F.coalesce("ltime", "stime")).alias("at"), trimmed(F.col("srcip")).alias("srcip"),
-        trimmed(F.col("dstip")).alias("dstip"), "sport", "dsport", "service"))
+        trimmed(F.col("dstip")).alias("dstip"), "sport", "dsport", "service"), tasks)
     own = F.floor(F.col("position") / stretch)
     leads_in = F.col("position") % stretch > stretch - WINDOW_RECORDS
     cut = placed.withColumn("stretch", F.explode(F.when(leads_in, F.array(own, own + 1)).otherwise(F.array(own))))
-    cut = cut.repartition("sensor_id", "stretch")  # serves all seven windows
+    cut = cut.repartition(tasks, "sensor_id", "stretch")  # serves all seven windows
 
     def agreeing(columns: tuple[str, ...]):
         recent = Window.partitionBy("sensor_id", "stretch", *columns).orderBy("position").rangeBetween(1 - WINDOW_RECORDS, 0)

@@ -34,6 +34,14 @@ def test_incidents_end_after_more_than_an_hour(spark):
         ("b", at(5), at(5), 1, 6, 0, ["DoS"])]
 
 
+def test_connection_counts_use_more_tasks_for_longer_feeds(spark):
+    live = spark.range(8000).selectExpr(
+        "id AS record_id", "timestamp_seconds(id) AS received_at", "'snr-01' AS sensor_id", "timestamp_seconds(id) AS stime",
+        "timestamp_seconds(id) AS ltime", "'10.0.0.1' AS srcip", "'10.0.0.2' AS dstip", "1 AS sport", "2 AS dsport", "'dns' AS service")
+    counted = connection_counts(live, 100)
+    assert counted.rdd.getNumPartitions() >= 20 and counted.count() == 8000
+
+
 @pytest.mark.parametrize("stretch", [100, 137, 50_000])
 def test_connection_counts_equal_a_plain_count(spark, stretch):
     draw = random.Random(3)
