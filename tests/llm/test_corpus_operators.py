@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import (byte_bpe, decontamination, fuzzy_lines, near_duplicates, nearest_vectors, pseudonyms,
                           sharding, toxicity, url_filter, warc_archive)
 from flowlens.llm.tables import components
@@ -103,6 +104,14 @@ def test_lines_that_agree_only_in_the_middle_are_found(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [*range(100, 120), 150, 151]
 
 
+def test_pipeline_drops_lines_that_agree_only_in_the_middle(spark):
+    """Made-up lines of 40 words, the second with words replaced in the first and last ten."""
+    words = [f"{chr(97 + at % 26)}{'lmnopq'[at % 6] * 4}{chr(97 + at // 26)}" for at in range(40)]
+    rows = [(1, " ".join(words)), (2, " ".join("other" if at in (0, 3, 9, 30, 36, 39) else word for at, word in enumerate(words)))]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: rows[0][1], 2: ""}
+
+
 def test_toxicity_separates_made_up_insults(spark, no_docs):
     rows = [(k, f"plain talk number{k} of the day" + (" you blorgon fool" if k % 4 == 0 else "")) for k in range(400)]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows] + [(999, None, None, None, None)], DOCS)
