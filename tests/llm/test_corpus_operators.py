@@ -104,6 +104,13 @@ def test_lines_that_agree_only_in_the_middle_are_found(spark):
     assert sorted(r["doc_id"] for r in found.collect()) == [*range(100, 120), 150, 151]
 
 
+def test_all_words_of_a_long_line_vote_for_its_simhash(spark):
+    hashes = [(k * 0x9E3779B97F4A7C15) % (1 << 57) for k in range(1, 1001)]
+    bits = [k + fuzzy_lines.LANE * lane for k in range(fuzzy_lines.SHIFTS) for lane in range(4)]
+    expected = sum(1 << bit for bit in bits if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert spark.createDataFrame([(hashes,)], "hashes array<long>").select(fuzzy_lines._simhash("hashes")).first()[0] == expected
+
+
 def test_pipeline_drops_lines_that_agree_only_in_the_middle(spark):
     """Made-up lines of 40 words, the second with words replaced in the first and last ten."""
     words = [f"{chr(97 + at % 26)}{'lmnopq'[at % 6] * 4}{chr(97 + at // 26)}" for at in range(40)]
