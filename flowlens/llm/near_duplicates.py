@@ -62,7 +62,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_postings(reps: DataFrame) -> DataFrame:
-    """Inverted lists (value, doc_id, common) that hold each pair of similar documents together at least once.
+    """Inverted lists (value, doc_id, n_shingles, common) that hold each pair of similar documents together at least once.
 
     Two similar documents share at least COMMON_SHARE of a sketch, so they share one of
     the rarest values that make up the rest of it and one more. Only these are listed.
@@ -70,7 +70,7 @@ def _rare_postings(reps: DataFrame) -> DataFrame:
     little else. Values of one document alone come first and need no list. ``common`` is
     high for documents whose values many others have, such as the original of many copies.
     """
-    values = reps.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    values = reps.select("doc_id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     own = Window.partitionBy("doc_id")
     listed = values.join(shared, "value").withColumns({
@@ -78,7 +78,7 @@ def _rare_postings(reps: DataFrame) -> DataFrame:
         "place": F.row_number().over(own.orderBy("docs", "value")) + F.col("size") - F.count(F.lit(1)).over(own),
     })
     return listed.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * COMMON_SHARE) + 1).select(
-        "value", "doc_id", "common")
+        "value", "doc_id", "n_shingles", "common")
 
 
 def _links(pairs: DataFrame, reps: DataFrame, sets: DataFrame) -> DataFrame:
@@ -147,14 +147,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["n_shingles", "set_low", "set_high"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"))
     reps = saved(signed.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-                 .dropDuplicates(["doc_id"]).select("doc_id", "sketch"), "sketches")
+                 .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch"), "sketches")
     lists = saved(_rare_postings(reps), "postings")
     sets = saved(texts.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
 
-    central = F.max(F.struct("common", "doc_id")).getField("doc_id")
+    central = F.max(F.struct("common", "doc_id", "n_shingles"))
     pivots = lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(central.alias("pivot"))
-    met = saved(lists.join(pivots.select("value", "pivot"), "value").where("doc_id <> pivot")
+    pivots = pivots.select("value", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n_shingles").alias("pivot_shingles"))
+    sizes = "n_shingles", "pivot_shingles"
+    # Two sets have at most the smaller one in common, and their union is at least the larger one.
+    alike = 100 * F.least(*sizes) >= SIMILARITY_PCT * F.greatest(*sizes)
+    met = saved(lists.join(pivots, "value").where("doc_id <> pivot").where(alike)
                 .groupBy("doc_id", "pivot").agg(F.count(F.lit(1)).alias("shared")), "met")
     closest = met.groupBy("doc_id").agg(F.max(F.struct("shared", "pivot")).getField("pivot").alias("pivot"))
     pairs = saved(closest.select(*_ordered("doc_id", "pivot")).distinct(), "pairs")

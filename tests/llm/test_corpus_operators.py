@@ -266,3 +266,14 @@ def test_near_duplicates_match_brute_force(spark):
                 component = [low if c == high else c for c in component]
     given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(given).collect()} == dict(enumerate(component))
+
+
+def test_near_duplicates_compare_only_sets_of_like_size(spark, monkeypatch):
+    """Made-up texts that share a beginning and go on for longer and longer."""
+    rows = [(k, " ".join(f"w{i}" for i in range(40)) + "".join(f" x{k}y{i}" for i in range(k * 4))) for k in range(30)]
+    size = {k: 36 + 4 * k for k, _ in rows}
+    asked, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda pairs, *rest: asked.extend(pairs.collect()) or links(pairs, *rest))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_shingles"] for r in found} == size
+    assert asked and all(100 * min(size[a], size[b]) >= 75 * max(size[a], size[b]) for a, b in asked)
