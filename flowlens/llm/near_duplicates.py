@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import components, read_table, saved
+from flowlens.llm.tables import components, read_table, saved, united
 from flowlens.llm.words import mix, shingle_hashes, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = _unlinked_pairs(saved(placed, "placed"), sets)
     more = saved(_links(rest.join(first, ["src", "dst"], "left_anti"), reps, sets), "links")
     if not more.isEmpty():
-        grouped = components(links.union(more))
+        grouped = united(grouped, more)
 
     of_class = classes.join(grouped.withColumnRenamed("node", "rep"), "rep", "left").select(
         *same, F.coalesce("component", "rep").alias("joined"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowlens.llm import (byte_bpe, decontamination, fuzzy_lines, near_duplicates, nearest_vectors, pseudonyms,
-                          sharding, toxicity, url_filter, warc_archive)
-from flowlens.llm.tables import components
+                          sharding, tables, toxicity, url_filter, warc_archive)
+from flowlens.llm.tables import components, united
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 LONG = " ".join(f"word{k}" for k in range(200))
@@ -38,6 +38,19 @@ def test_components(spark):
     assert found == {**{k: 1 for k in range(1, 31)}, 50: 50, 60: 50}
 
 
+def test_links_between_components_unite_them(spark, monkeypatch):
+    """Links within components aren't followed again."""
+    old = [(k, k + 1) for k in range(1, 10)] + [(20, 21), (21, 22), (40, 41)]
+    new = [(9, 21), (2, 22), (3, 7), (22, 30), (50, 51)]
+    edges = lambda rows: spark.createDataFrame(rows, "src long, dst long")
+    expected = {r["node"]: r["component"] for r in components(edges(old + new)).collect()}
+    grouped, asked = components(edges(old)), []
+    monkeypatch.setattr(tables, "components", lambda links: asked.extend(links.where("src <> dst").distinct().collect()) or components(links))
+    found = united(grouped, edges(new)).collect()
+    assert len(found) == len(expected) and {r["node"]: r["component"] for r in found} == expected
+    assert sorted((r["src"], r["dst"]) for r in asked) == [(1, 20), (20, 30), (50, 51)]
+
+
 def test_near_duplicates(docs, no_docs):
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert {i: r["component_id"] for i, r in found.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, None: None}
