@@ -51,6 +51,14 @@ def test_links_between_components_unite_them(spark, monkeypatch):
     assert sorted((r["src"], r["dst"]) for r in asked) == [(1, 20), (20, 30), (50, 51)]
 
 
+def test_lines_of_many_common_buckets_meet_once(spark):
+    """Made-up lines, each in three buckets of which it shares two or more with the others."""
+    rows = [(bucket, key, 50, 0, key) for key in range(40) for bucket in {1, 2, 3 + key % 2}]
+    grouped = spark.createDataFrame(rows, "bucket long, key long, chars int, print long, group long")
+    pairs = sorted((r["src"], r["dst"]) for r in fuzzy_lines._all_pairs(grouped).collect())
+    assert pairs == [(a, b) for a in range(40) for b in range(a + 1, 40)]
+
+
 def test_near_duplicates(docs, no_docs):
     found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert {i: r["component_id"] for i, r in found.items()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, None: None}
