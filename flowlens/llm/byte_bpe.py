@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import read_table, saved
+from flowlens.llm.tables import map_texts, read_table, saved
 
 #: How texts are split into pre-tokens: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +61,7 @@ def _encode(df: DataFrame, ranks) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*rest, ids], [*batch.schema.names[:-1], "ids"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes[:-1])
-    return df.mapInArrow(run, f"{kinds}, ids array<int>")
+    return map_texts(df, run, f"{kinds}, ids array<int>")
 
 
 def _chunk_starts(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(run, f"{kinds}, decoded binary")
+    return map_texts(encoded, run, f"{kinds}, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import read_table
+from flowlens.llm.tables import map_texts, read_table
 from flowlens.llm.words import text_bytes, word_hashes
 
 #: The examples of each label that are indexed at most, chosen by a hash of their ids.
@@ -130,7 +130,7 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     pick = lambda y: known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL)
     chosen = pick(0).union(pick(1))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").select("doc_id", "toxic", "text")
-    rows = texts.repartition("doc_id").mapInArrow(_example_terms, "doc_id long, toxic int, terms array<long>, counts array<long>").persist()
+    rows = map_texts(texts.repartition("doc_id"), _example_terms, "doc_id long, toxic int, terms array<long>, counts array<long>").persist()
     try:
         used = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
         n, p = max(1, sum(used.values())), used.get(1, 0)
@@ -172,8 +172,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32)),
                  pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "predicted", "evidence"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, score double, predicted int, evidence array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
+                     "doc_id long, score double, predicted int, evidence array<long>")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array([index.value.score(x)[0] < THRESHOLD for x in _terms(batch.column(at))], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 def held_out(doc_id: str) -> Column:

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,18 @@ def test_components(spark):
     assert found == {**{k: 1 for k in range(1, 31)}, 50: 50, 60: 50}
 
 
+def test_text_tasks_get_little_at_once(spark):
+    """A batch doesn't grow with the length of its texts."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = tables.map_texts(texts, sizes, "n long, size long").collect()
+    assert sum(r["n"] for r in found) == 3000
+    assert max(r["size"] for r in found) < 1.1 * tables.BATCH_BYTES
+
+
 def test_links_between_components_unite_them(spark, monkeypatch):
     """Links within components aren't followed again."""
     old = [(k, k + 1) for k in range(1, 10)] + [(20, 21), (21, 22), (40, 41)]
