@@ -68,6 +68,15 @@ def class_name_column() -> F.Column:
             .when(t == "Backdoors", F.lit("Backdoor")).otherwise(t))
 
 
+def forest(trees: int, depth: int) -> RandomForestClassifier:
+    """A random forest of features ``_x`` and label ``_y``.
+
+    Each row's place in every tree is kept from level to level. Otherwise each level would send all
+    rows down all trees from the top again.
+    """
+    return RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=trees, maxDepth=depth, seed=42, cacheNodeIds=True)
+
+
 def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-class random forest over normal and the attack categories, fitted on
     the train split and evaluated per class on the test split.
@@ -84,8 +93,7 @@ def train_multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     assembler = VectorAssembler(inputCols=DETECTOR_FEATURES, outputCol="_x")
     train = assembler.transform(indexer.transform(rows.where(F.col("dataset_split") == "train")))
     test = assembler.transform(indexer.transform(rows.where(F.col("dataset_split") == "test")))
-    model = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=50, maxDepth=12,
-                                   seed=42).fit(train)
+    model = forest(50, 12).fit(train)
     rows.unpersist()
     labels = indexer.labels
     predicted = model.transform(test).select("class_name", F.col("prediction").cast("int").alias("p"))
@@ -119,12 +127,10 @@ def train_tree_classifier(spark: SparkSession, data_dir: str, trees: int = 50) -
     train = sanitize_features(flows.where(F.col("dataset_split") == "train").withColumn("label", actual_class()),
                               DETECTOR_FEATURES, keep=["label"])
     assembler = VectorAssembler(inputCols=DETECTOR_FEATURES, outputCol="_x")
-    forest = RandomForestClassifier(featuresCol="_x", labelCol="_y", numTrees=trees, maxDepth=10,
-                                    seed=42).fit(
-        assembler.transform(train.withColumn("_y", F.col("label").cast("double"))))
+    model = forest(trees, 10).fit(assembler.transform(train.withColumn("_y", F.col("label").cast("double"))))
     test = sanitize_features(flows.where(F.col("dataset_split") == "test").withColumn("label", actual_class()),
                              DETECTOR_FEATURES, keep=["label"])
-    scored = (forest.transform(assembler.transform(test))
+    scored = (model.transform(assembler.transform(test))
               .select("label", vector_to_array("probability")[1].alias("probability"),
                       F.col("prediction").cast("int").alias("prediction"))
               .persist(StorageLevel.MEMORY_AND_DISK))

@@ -11,12 +11,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from flowlens.ml.evaluate import confusion, roc_auc, roc_curve
 from flowlens.ml.prepare import (assign_folds, balanced_weights, fit_scaler, largest_remainder_quotas,
                                  random_split, stratified_split, weight_column)
 from flowlens.ml.train import fit_logistic
+from flowlens.plans.models import forest
 
 
 def test_largest_remainder_matches_published_split_sizes():
@@ -151,3 +153,14 @@ def test_weighted_logistic_regression_matches_newton_solution(spark):
     assert model.coefficients == pytest.approx(list(expected[:3]), abs=1e-4)
     assert model.intercept == pytest.approx(expected[3], abs=1e-4)
     assert model.coefficients[2] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_forest_remembers_where_rows_are(spark):
+    """It grows the same trees as one that sends all rows down from the top at each level."""
+    rows = spark.range(0, 400, 1, 2).select(F.array((F.col("id") * 7 % 31).cast("double"), (F.col("id") % 13).cast("double")).alias("x"),
+                                            (F.col("id") % 5 % 2).cast("double").alias("_y"))
+    rows = rows.select(array_to_vector("x").alias("_x"), "_y")
+    ours = forest(5, 4)
+    assert ours.getCacheNodeIds()
+    trees = [model.toDebugString.split("\n", 1)[1] for model in (ours.fit(rows), ours.copy({ours.cacheNodeIds: False}).fit(rows))]
+    assert trees[0] == trees[1] and "If" in trees[0]
